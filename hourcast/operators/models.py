@@ -1,0 +1,135 @@
+"""Tree ensembles with Spark ML: backtests, refits and recursive forecasts.
+
+Spark ML trains trees from distributed split histograms, so the training set is never gathered in
+one place. The three backtest folds are fitted concurrently from one cached frame; each fit is a
+series of distributed jobs, and running folds side by side keeps the executors busy while one fit is
+between jobs.
+
+Parameters follow the candidates being reproduced:
+
+* random forest: 400 trees on bootstrap samples, every feature at every split, grown to Spark's
+  largest depth (30), seed 42. ``cacheNodeIds`` keeps each row's node on the executors, which is what
+  makes deep trees affordable.
+* gradient boosting: 400 depth-3 trees for squared loss, seed 42, starting from the mean training
+  label. Spark fits each tree to twice the residual (the gradient of the squared error), so a step
+  size of 0.05 is a learning rate of 0.1 on the residual.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hourcast.operators.training import Fold, assign_test_fold, fold_scores, time_fold_bounds
+from hourcast.schemas import FEATURE_COLS
+
+SEED = 42
+N_TREES = 400
+MAX_TREE_DEPTH = 30
+
+
+def random_forest(n_trees: int = N_TREES, seed: int = SEED, max_depth: int = MAX_TREE_DEPTH) -> RandomForestRegressor:
+    return RandomForestRegressor(numTrees=n_trees, featureSubsetStrategy="all", maxDepth=max_depth, bootstrap=True,
+                                 subsamplingRate=1.0, minInstancesPerNode=1, seed=seed, cacheNodeIds=True,
+                                 checkpointInterval=10, labelCol="_target")
+
+
+def gradient_boosting(n_stages: int = N_TREES, seed: int = SEED, learning_rate: float = 0.1,
+                      depth: int = 3) -> GBTRegressor:
+    return GBTRegressor(maxIter=n_stages, maxDepth=depth, stepSize=learning_rate / 2, subsamplingRate=1.0,
+                        featureSubsetStrategy="all", lossType="squared", seed=seed, cacheNodeIds=True,
+                        checkpointInterval=10, labelCol="_target")
+
+
+@dataclass
+class FittedEnsemble:
+    """A fitted Spark ML regressor plus the constant it was fitted around (its training label mean
+    for boosting, 0 for the forest)."""
+
+    model: object
+    offset: float
+    features: list[str]
+
+    def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        assembled = VectorAssembler(inputCols=self.features, outputCol="_features", handleInvalid="keep") \
+            .transform(rows)
+        self.model.setFeaturesCol("_features").setPredictionCol("_raw")
+        return self.model.transform(assembled).withColumn(output, F.col("_raw") + F.lit(self.offset)) \
+            .drop("_features", "_raw")
+
+
+def fit_ensemble(estimator, rows: DataFrame, features: list[str] = FEATURE_COLS, label: str = "label",
+                 centre: bool = False) -> FittedEnsemble:
+    """Fit ``estimator`` on ``rows``; with ``centre`` the label mean is subtracted first."""
+    offset = float(rows.agg(F.avg(label)).first()[0]) if centre else 0.0
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
+        rows.select(*features, (F.col(label) - F.lit(offset)).alias("_target")))
+    model = estimator.copy().setFeaturesCol("_features").fit(assembled)
+    return FittedEnsemble(model, offset, list(features))
+
+
+ESTIMATORS: dict[str, tuple[Callable[[], object], bool]] = {
+    "rf": (random_forest, False),
+    "gbr": (gradient_boosting, True),
+}
+
+
+def tree_backtest(supervised: DataFrame, key: str, folds: list[Fold] | None = None,
+                  parallel: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Fit the ``key`` ensemble on each fold's training rows and score its test rows.
+
+    Returns the fold metrics (fold, n_train, n_test, rmse, mae, r2) and the test predictions.
+    """
+    make, centre = ESTIMATORS[key]
+    folds = folds if folds is not None else time_fold_bounds(supervised)
+    spark = supervised.sparkSession
+
+    def fit(f: Fold) -> tuple[Fold, FittedEnsemble, int]:
+        train = supervised.where(F.col("timestamp") < F.lit(f.test_start).cast("timestamp"))
+        return f, fit_ensemble(make(), train, centre=centre), train.count()
+
+    with ThreadPoolExecutor(max_workers=len(folds) if parallel else 1) as pool:
+        fitted = list(pool.map(fit, folds))
+    tests = assign_test_fold(supervised, folds)
+    scored = None
+    for f, model, _ in fitted:
+        part = model.predict(tests.where(F.col("fold") == f.fold))
+        scored = part if scored is None else scored.unionByName(part)
+    n_train = spark.createDataFrame([(f.fold, n) for f, _, n in fitted], "fold INT, n_train BIGINT")
+    metrics = (fold_scores(scored).join(n_train, "fold").select("fold", "n_train", "n_test", "rmse", "mae", "r2"))
+    return metrics, scored
+
+
+def recursive_tree_forecast(model: FittedEnsemble, start: DataFrame, steps: int = 72,
+                            cut_every: int = 6) -> DataFrame:
+    """Roll a fitted ensemble forward ``steps`` hours from each start row.
+
+    Every step scores all locations at once with ``model.transform`` (the ensemble is shipped to the
+    executors by Spark ML), appends the prediction to a per-row path and writes it back as
+    ``aqi_lag_1h`` and ``aqi_roll_24h``; the other features stay frozen. The plan is checkpointed to
+    the cluster's checkpoint folder every ``cut_every`` steps so that lineage stays short.
+    """
+    features = model.features
+    missing = F.lit(False)
+    for c in features:
+        missing = missing | F.col(c).isNull()
+    cur = start.select("location_id", "timestamp", *features, missing.alias("missing_features"),
+                       F.array().cast("array<double>").alias("_path"))
+    for s in range(1, steps + 1):
+        scored = model.predict(cur, "_p")
+        cur = scored.select(
+            "location_id", "timestamp", *[F.col("_p").alias(c) if c in ("aqi_lag_1h", "aqi_roll_24h") else F.col(c)
+                                          for c in features],
+            "missing_features", F.concat("_path", F.array("_p")).alias("_path"))
+        if s % cut_every == 0 and s < steps:
+            cur = cur.checkpoint()
+    return (cur.select("location_id", "timestamp", "missing_features", F.posexplode("_path").alias("_i", "_p"))
+            .select("location_id", (F.col("_i") + 1).cast("int").alias("step"),
+                    (F.col("timestamp") + F.make_interval(hours=F.col("_i") + 1)).alias("timestamp"),
+                    F.when(~F.col("missing_features"), F.col("_p")).alias("predicted_aqi"), "missing_features"))
