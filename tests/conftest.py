@@ -29,11 +29,12 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="hourcast-tests-")
     session = build_session("local[4]", "hourcast-tests", 4, {
-        "spark.checkpoint.dir": scratch + "/checkpoints",
         "spark.sql.warehouse.dir": scratch + "/warehouse",
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
     yield session
     session.stop()
 
