@@ -19,6 +19,10 @@ from hourcast.schemas import KEY, POLLUTANTS, READINGS_SCHEMA
 
 READING_COLS = [f.name for f in READINGS_SCHEMA.fields]
 
+# Column types whose aggregation buffers are fixed-width.
+FIXED_WIDTH = {"bigint", "int", "smallint", "tinyint", "double", "float", "boolean", "timestamp", "date",
+               "timestamp_ntz"}
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] = KEY, order: str = "ingest_seq",
                    count_as: str | None = None) -> DataFrame:
@@ -29,14 +33,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = KEY, order: str = "inges
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    aggs = [F.max_by(F.struct(*others), F.col(order)).alias("_last")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col(f"_last.{c}").alias(c) for c in others]
-    if count_as:
-        cols.append(F.col(count_as))
-    return out.select(*cols).select(*df.columns, *([count_as] if count_as else []))
+    counts = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    types = dict(df.dtypes)
+    if all(types[c] in FIXED_WIDTH for c in others + [order]):
+        # One max_by per column keeps every aggregation buffer fixed-width, so Spark can use a
+        # code-generated hash aggregate (partial before the shuffle, final after) instead of sorting.
+        out = df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in others], *counts)
+    else:
+        out = (df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_last"), *counts)
+               .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in others], *([count_as] if count_as else [])))
+    return out.select(*df.columns, *([count_as] if count_as else []))
 
 
 def nan_as_null(df: DataFrame, cols: Sequence[str] = POLLUTANTS) -> DataFrame:
