@@ -12,7 +12,8 @@ Parameters follow the candidates being reproduced:
   makes deep trees affordable.
 * gradient boosting: 400 depth-3 trees for squared loss, seed 42, starting from the mean training
   label. Spark fits each tree to twice the residual (the gradient of the squared error), so a step
-  size of 0.05 is a learning rate of 0.1 on the residual.
+  size of 0.05 is a learning rate of 0.1 on the residual. Node ids are not cached for such shallow
+  trees, and the running predictions are checkpointed every 50 rounds to keep lineage short.
 """
 
 from __future__ import annotations
@@ -43,8 +44,8 @@ def random_forest(n_trees: int = N_TREES, seed: int = SEED, max_depth: int = MAX
 def gradient_boosting(n_stages: int = N_TREES, seed: int = SEED, learning_rate: float = 0.1,
                       depth: int = 3) -> GBTRegressor:
     return GBTRegressor(maxIter=n_stages, maxDepth=depth, stepSize=learning_rate / 2, subsamplingRate=1.0,
-                        featureSubsetStrategy="all", lossType="squared", seed=seed, cacheNodeIds=True,
-                        checkpointInterval=10, labelCol="_target")
+                        featureSubsetStrategy="all", lossType="squared", seed=seed, cacheNodeIds=False,
+                        checkpointInterval=50, labelCol="_target")
 
 
 @dataclass
