@@ -81,15 +81,32 @@ ESTIMATORS: dict[str, tuple[Callable[[], object], bool]] = {
 }
 
 
+def driver_memory_gb(spark) -> float:
+    """The driver heap from ``spark.driver.memory`` (Spark's default is 1g)."""
+    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
+    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    if text[-1:] == "b":
+        text = text[:-1]
+    return float(text[:-1]) * units[text[-1]] if text[-1:] in units else float(text) / 1024 ** 3
+
+
+def concurrent_fits_allowed(spark, min_gb: float = 4.0) -> bool:
+    """Fit folds side by side only when the driver heap can hold several ensembles' split statistics."""
+    return driver_memory_gb(spark) >= min_gb
+
+
 def tree_backtest(supervised: DataFrame, key: str, folds: list[Fold] | None = None,
-                  parallel: bool = True) -> tuple[DataFrame, DataFrame]:
+                  parallel: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit the ``key`` ensemble on each fold's training rows and score its test rows.
 
-    Returns the fold metrics (fold, n_train, n_test, rmse, mae, r2) and the test predictions.
+    Returns the fold metrics (fold, n_train, n_test, rmse, mae, r2) and the test predictions. Folds
+    are fitted concurrently when the driver has room for it (see :func:`concurrent_fits_allowed`).
     """
     make, centre = ESTIMATORS[key]
     folds = folds if folds is not None else time_fold_bounds(supervised)
     spark = supervised.sparkSession
+    if parallel is None:
+        parallel = concurrent_fits_allowed(spark)
 
     def fit(f: Fold) -> tuple[Fold, FittedEnsemble, int]:
         train = supervised.where(F.col("timestamp") < F.lit(f.test_start).cast("timestamp"))
