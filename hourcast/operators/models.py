@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators.training import Fold, assign_test_fold, fold_scores, time_fold_bounds
 from hourcast.schemas import FEATURE_COLS
+from hourcast.session import checkpoint_root
 
 SEED = 42
 N_TREES = 400
@@ -68,6 +69,7 @@ class FittedEnsemble:
 def fit_ensemble(estimator, rows: DataFrame, features: list[str] = FEATURE_COLS, label: str = "label",
                  centre: bool = False) -> FittedEnsemble:
     """Fit ``estimator`` on ``rows``; with ``centre`` the label mean is subtracted first."""
+    checkpoint_root(rows.sparkSession)
     offset = float(rows.agg(F.avg(label)).first()[0]) if centre else 0.0
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
         rows.select(*features, (F.col(label) - F.lit(offset)).alias("_target")))
@@ -133,6 +135,7 @@ def recursive_tree_forecast(model: FittedEnsemble, start: DataFrame, steps: int
     ``aqi_lag_1h`` and ``aqi_roll_24h``; the other features stay frozen. The plan is checkpointed to
     the cluster's checkpoint folder every ``cut_every`` steps so that lineage stays short.
     """
+    checkpoint_root(start.sparkSession)
     features = model.features
     missing = F.lit(False)
     for c in features:

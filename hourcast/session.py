@@ -49,14 +49,15 @@ def require_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs keep staged rows, stream checkpoints and exported files under it. When the setting is absent
-    the session's warehouse folder is used, which is shared storage on a cluster as well.
+    Jobs keep staged rows, stream checkpoints and exported files under it. When no checkpoint folder
+    is configured, the session's warehouse folder (shared storage on a cluster as well) is used and
+    registered as the checkpoint folder of the Spark context.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hourcast"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hourcast_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
