@@ -200,3 +200,29 @@ def test_locations_do_not_affect_each_other(spark):
     together = sorted(tuple(r) for r in features.feature_build(a.unionByName(b)).where(F.col("location_id") == "loc_a")
                       .collect())
     assert alone == together
+
+
+def test_exact_quantiles_match_brute_force_under_a_hot_value(spark):
+    import numpy as np
+    from hourcast.operators.profiles import exact_column_quantiles
+
+    rng = np.random.default_rng(7)
+    n = 3000
+    a = rng.normal(50.0, 20.0, n).round(1)
+    a[: n // 3] = 7.0  # one value in a third of all rows
+    a[5] = float("nan")
+    rows = [(None if i % 97 == 0 else float(a[i]), None, 4.0, float(i % 11)) for i in range(n)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(6)
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    # Keep every range partition, so ranks cross partition boundaries on this small input.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = {r["column"]: r["quantiles"] for r in exact_column_quantiles(df, ["a", "b", "c", "d"], qs).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert "b" not in got  # no value to rank
+    for col, idx in (("a", 0), ("c", 2), ("d", 3)):
+        vals = np.array([r[idx] for r in rows if r[idx] is not None and not np.isnan(r[idx])])
+        assert got[col] == pytest.approx(list(np.quantile(vals, qs)), rel=1e-12, abs=1e-12), col
