@@ -18,12 +18,13 @@ UTC_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "hourcast", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "hourcast", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library relies on."""
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(UTC_SETTINGS)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
     settings.update(extra or {})
     for key, value in settings.items():
@@ -49,16 +50,17 @@ def require_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs keep staged rows, stream checkpoints and exported files under it. When no checkpoint folder
-    is configured, the session's warehouse folder (shared storage on a cluster as well) is used and
-    registered as the checkpoint folder of the Spark context.
+    Jobs keep staged rows, stream checkpoints and exported files under it. A cluster must name one; a
+    local session, whose tasks all run on one machine, falls back to its warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hourcast_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
