@@ -107,7 +107,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
     for keys, words, sizes in _slices(batches):
         owner, shingle, _ = shingles(words, sizes, width)
         offsets = np.searchsorted(owner, np.arange(len(sizes) + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle.view(np.int64)))], ["key", "shingles"])
+        yield pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle.astype(np.uint32).view(np.int32)))], ["key", "shingles"])
 
 
 def _words(text: Column) -> Column:
@@ -126,18 +126,20 @@ def _alike(threshold: float) -> Column:
     return F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x) <= most
 
 
-def _verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets of shingles are similar enough."""
-    likely = settled(_with_bits(_with_bits(pairs, signed, "a"), signed, "b").filter(_alike(threshold)).select("a", "b"))
-    if likely.isEmpty():
-        return likely
-    needed = settled(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    sets = (texts.join(broadcast_if_small(needed), "key", "left_semi").dropDuplicates(["key"]).select("key", _words(F.col("text")).alias("words"))
-            .mapInArrow(lambda batches: _shingle_sets(batches, width), "key long, shingles array<long>"))
-    of = lambda side: sets.select(F.col("key").alias(side), F.col("shingles").alias(f"set_{side}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (likely.join(of("a"), "a").join(of("b"), "b")
-            .filter(common >= threshold * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+def _sets(texts: DataFrame, keys: DataFrame, width: int) -> DataFrame:
+    """The distinct shingles of the texts whose ``key`` is among ``keys``."""
+    wanted = texts.join(broadcast_if_small(settled(keys.distinct())), "key", "left_semi").dropDuplicates(["key"])
+    return settled(wanted.select("key", _words(F.col("text")).alias("words"))
+                   .mapInArrow(lambda batches: _shingle_sets(batches, width), "key long, shingles array<int>"))
+
+
+def _with_set(pairs: DataFrame, sets: DataFrame, side: str) -> DataFrame:
+    return pairs.join(sets.select(F.col("key").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+
+
+def _similar(threshold: float) -> Column:
+    """Whether the Jaccard similarity of ``set_a`` and ``set_b`` is at least ``threshold``."""
+    return F.size(F.array_intersect("set_a", "set_b")) * (1 + threshold) >= threshold * (F.size("set_a") + F.size("set_b")) - 1e-9
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -169,19 +171,23 @@ def similar_texts(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     met = settled(members.join(buckets, "bucket").select("bucket", "key", F.col("hub").bitwiseXOR(F.col("bucket")).alias("hub"), "n"))
 
     stars = met.filter("key != hub").select(F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct()
-    links = settled(_verified(stars, signed, texts, width, threshold))
+    likely = settled(_with_bits(_with_bits(stars, signed, "a"), signed, "b").filter(_alike(threshold)).select("a", "b"))
+    sets = _sets(texts, likely.select(F.explode(F.array("a", "b")).alias("key")), width)
+    links = settled(_with_set(_with_set(likely, sets, "a"), sets, "b").filter(_similar(threshold)).select("a", "b"))
     groups = connected_groups(links)
 
     # Both ends of a missed link sat in one bucket; at least one of them is outside the group of its hub.
     label = lambda key, name: groups.select(F.col("key").alias(key), F.col("group").alias(name))
     grouped = (met.filter("n > 2").join(label("key", "group"), "key", "left").join(label("hub", "hub_group"), "hub", "left")
                .select("bucket", "key", F.coalesce("group", "key").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")))
-    outside = grouped.filter("group != hub_group").select("bucket", F.col("key").alias("a"), F.col("group").alias("group_a"))
-    across = (_with_bits(outside, signed, "a").join(_with_bits(
-        grouped.join(outside.select("bucket").distinct(), "bucket", "left_semi").withColumnRenamed("key", "b"), signed, "b"), "bucket")
-        .filter((F.col("group_a") != F.col("group")) & ((F.col("group") == F.col("hub_group")) | (F.col("a") > F.col("b"))) & _alike(threshold))
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    missed = settled(_verified(across, signed, texts, width, threshold))
+    open_ = grouped.filter("group != hub_group").select("bucket").distinct()
+    rest = settled(grouped.join(open_, "bucket", "left_semi"))
+    sets = _sets(texts, rest.select("key"), width)
+    side = lambda name, rows: _with_set(_with_bits(rows.select("bucket", F.col("key").alias(name), F.col("group").alias(f"group_{name}"),
+                                                               (F.col("group") != F.col("hub_group")).alias(f"outside_{name}")), signed, name), sets, name)
+    across = (F.col("group_a") != F.col("group_b")) & (~F.col("outside_b") | (F.col("a") > F.col("b")))
+    missed = settled(side("a", rest.filter("group != hub_group")).join(side("b", rest), "bucket")
+                     .filter(across & _alike(threshold) & _similar(threshold)).select("a", "b").distinct())
     return groups if missed.isEmpty() else connected_groups(links.union(missed))
 
 
