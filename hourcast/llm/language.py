@@ -66,21 +66,29 @@ class LanguageModel:
 
     def __init__(self, samples: dict[str, str], sample_chars: int):
         texts = {language: text.lower() for language, text in sorted(samples.items())}
-        common = Counter(c for text in texts.values() for c in text if c.isalpha()).most_common(OWN_NUMBERS)
-        self.letters = {c: n for n, (c, _) in enumerate(sorted(common), 1)}
+        letters = Counter(c for text in texts.values() for c in text if c.isalpha())
+        own = sorted(c for c, _ in letters.most_common(OWN_NUMBERS))
+        self.letters = {c: n for n, c in enumerate(own, 1)}
+        # Places in Unicode that only unseen letters have share the last number, which no automaton knows.
+        self.places = {p: n for n, p in enumerate(sorted({self._place(ord(c)) for c in letters.keys() - set(own)}), len(own) + 1)}
+        self.symbols = len(own) + len(self.places) + 2
         self.languages = list(texts)
         self.tables = []
         for text in texts.values():
             numbers, _ = self._numbered(pd.Series([text]))
-            self.tables.append(suffix_automaton(numbers[:sample_chars].tolist(), 1 + OWN_NUMBERS + SHARED_NUMBERS))
+            self.tables.append(suffix_automaton(numbers[:sample_chars].tolist(), self.symbols))
         # A phrase names a place in the sample, which costs more bits in a larger one.
         self.phrase_bits = np.array([np.log2(max(2, len(table))) for table in self.tables])
 
     @cached_property
     def number_of(self) -> np.ndarray:
         """The number of each code point: 0 for what is no letter."""
-        shared = lambda c: 1 + OWN_NUMBERS + (c >> 7) % SHARED_NUMBERS
-        return np.array([self.letters.get(chr(c), shared(c) if chr(c).isalpha() else 0) for c in range(0x33480)], dtype=np.int32)
+        other = lambda c: self.places.get(self._place(c), self.symbols - 1)
+        return np.array([self.letters.get(chr(c), other(c)) if chr(c).isalpha() else 0 for c in range(0x33480)], dtype=np.int32)
+
+    @staticmethod
+    def _place(code: int) -> int:
+        return (code >> 7) % SHARED_NUMBERS
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "number_of"}

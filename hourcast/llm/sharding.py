@@ -24,7 +24,7 @@ def _with_id_range(docs: DataFrame, id_col: str, text_hash: str) -> DataFrame:
     """Add ``__range``, the number of the row's id range; ranges have about as many rows each."""
     wanted = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = docs.approxQuantile(id_col, [i / wanted for i in range(1, wanted)], 1 / (4 * wanted))
-    splits = [-math.inf, *sorted(set(bounds)), math.inf]
+    splits = [-math.inf, *(sorted(set(bounds)) or [0.0]), math.inf]
     cut = Bucketizer(splits=splits, inputCol="__id", outputCol="__range", handleInvalid="keep")
     ranged = cut.transform(docs.withColumn("__id", F.coalesce(F.col(id_col).cast("double"), F.lit(0.0)))).drop("__id")
     without_id = -1 - F.pmod(F.col(text_hash), F.lit(wanted))
