@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from hourcast.schemas import CATEGORY_NAMES
 
 
+#: A decimal number, with or without an exponent. Casts alone would also take suffixes such as the d in 12d.
+DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -22,11 +26,12 @@ def nan_to_null(c) -> Column:
 def coerce_numeric(c) -> Column:
     """Text or number to DOUBLE; anything that is not a finite number becomes NULL.
 
-    White space is trimmed; 'NaN', 'Infinity' and other text give NULL. ``try_cast`` never raises under
-    ANSI mode.
+    White space is trimmed; 'NaN', 'Infinity', '12d' and other text give NULL. ``try_cast`` never raises
+    under ANSI mode.
     """
-    v = F.trim(_col(c).cast("string")).try_cast("double")
-    return F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(v)
+    text = F.trim(_col(c).cast("string"))
+    v = F.when(text.rlike(DECIMAL), text).try_cast("double")
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
 
 
 def utc_date(ts="timestamp") -> Column:
@@ -54,7 +59,7 @@ def category_label(value) -> Column:
     turn NULL into an end of the range).
     """
     v = _col(value)
-    idx = F.greatest(F.lit(1), F.least(F.lit(5), F.bround(v, 0).cast("int")))
+    idx = F.greatest(F.lit(1.0), F.least(F.lit(5.0), F.bround(v.cast("double"), 0))).cast("int")
     names = F.array(*[F.lit(n) for n in CATEGORY_NAMES])
     return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.element_at(names, idx))
 

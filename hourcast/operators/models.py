@@ -23,8 +23,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators.training import Fold, assign_test_fold, fold_scores, time_fold_bounds
@@ -66,6 +66,21 @@ class FittedEnsemble:
             .drop("_features", "_raw")
 
 
+def save_ensemble(fitted: FittedEnsemble, key: str, path: str) -> None:
+    """Keep a fitted ensemble with the constant it was fitted around and its inputs, for :func:`load_ensemble`."""
+    fitted.model.write().overwrite().save(f"{path}/trees")
+    spark = SparkSession.active()
+    spark.createDataFrame([(key, fitted.offset, fitted.features)], "key STRING, offset DOUBLE, features ARRAY<STRING>") \
+        .write.mode("overwrite").json(f"{path}/about")
+
+
+def load_ensemble(spark: SparkSession, path: str) -> FittedEnsemble:
+    """An ensemble kept by :func:`save_ensemble`; it predicts as it did before."""
+    about = spark.read.schema("key STRING, offset DOUBLE, features ARRAY<STRING>").json(f"{path}/about").first()
+    kind = {"rf": RandomForestRegressionModel, "gbr": GBTRegressionModel}[about["key"]]
+    return FittedEnsemble(kind.load(f"{path}/trees"), about["offset"], list(about["features"]))
+
+
 def fit_ensemble(estimator, rows: DataFrame, features: list[str] = FEATURE_COLS, label: str = "label",
                  centre: bool = False) -> FittedEnsemble:
     """Fit ``estimator`` on ``rows``; with ``centre`` the label mean is subtracted first."""
@@ -83,38 +98,31 @@ ESTIMATORS: dict[str, tuple[Callable[[], object], bool]] = {
 }
 
 
-def driver_memory_gb(spark) -> float:
-    """The driver heap from ``spark.driver.memory`` (Spark's default is 1g)."""
-    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
-    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    if text[-1:] == "b":
-        text = text[:-1]
-    return float(text[:-1]) * units[text[-1]] if text[-1:] in units else float(text) / 1024 ** 3
+#: Ensembles fitted side by side. Each keeps its split statistics on the driver while it is fitted.
+PARALLEL_FITS = 3
 
 
-def concurrent_fits_allowed(spark, min_gb: float = 4.0) -> bool:
-    """Fit folds side by side only when the driver heap can hold several ensembles' split statistics."""
-    return driver_memory_gb(spark) >= min_gb
+def training_rows(supervised: DataFrame) -> DataFrame:
+    """The rows dealt to one partition for each core and cached: trees are grown in thousands of short passes over them."""
+    return supervised.repartition(supervised.sparkSession.sparkContext.defaultParallelism).cache()
 
 
 def tree_backtest(supervised: DataFrame, key: str, folds: list[Fold] | None = None,
-                  parallel: bool | None = None) -> tuple[DataFrame, DataFrame]:
+                  parallelism: int = PARALLEL_FITS, estimators: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit the ``key`` ensemble on each fold's training rows and score its test rows.
 
-    Returns the fold metrics (fold, n_train, n_test, rmse, mae, r2) and the test predictions. Folds
-    are fitted concurrently when the driver has room for it (see :func:`concurrent_fits_allowed`).
+    Returns the fold metrics (fold, n_train, n_test, rmse, mae, r2) and the test predictions. Up to
+    ``parallelism`` folds are fitted at the same time.
     """
-    make, centre = ESTIMATORS[key]
+    make, centre = (estimators or ESTIMATORS)[key]
     folds = folds if folds is not None else time_fold_bounds(supervised)
     spark = supervised.sparkSession
-    if parallel is None:
-        parallel = concurrent_fits_allowed(spark)
 
     def fit(f: Fold) -> tuple[Fold, FittedEnsemble, int]:
         train = supervised.where(F.col("timestamp") < F.lit(f.test_start).cast("timestamp"))
         return f, fit_ensemble(make(), train, centre=centre), train.count()
 
-    with ThreadPoolExecutor(max_workers=len(folds) if parallel else 1) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(folds)))) as pool:
         fitted = list(pool.map(fit, folds))
     tests = assign_test_fold(supervised, folds)
     scored = None
