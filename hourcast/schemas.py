@@ -85,6 +85,14 @@ CATALOG_SCHEMA = StructType([
     StructField("intercept", DoubleType()), StructField("coefficients", ArrayType(DoubleType())),
     StructField("registered_at", TimestampType())])
 
+#: One row per tree of a saved ensemble. Nodes name their children by place; a node without a feature is a leaf.
+MODEL_TREES_SCHEMA = StructType([
+    StructField("tree_id", LongType()), StructField("model_path", StringType()), StructField("tree", IntegerType()),
+    StructField("weight", DoubleType()),
+    StructField("nodes", ArrayType(StructType([
+        StructField("feature", StringType()), StructField("threshold", DoubleType()), StructField("left", IntegerType()),
+        StructField("right", IntegerType()), StructField("value", DoubleType())])))])
+
 TABLE_SCHEMAS = {
     "air_readings": READINGS_SCHEMA,
     "locations": LOCATIONS_SCHEMA,
@@ -93,6 +101,7 @@ TABLE_SCHEMAS = {
     "predictions": PREDICTIONS_SCHEMA,
     "forecasts": FORECASTS_SCHEMA,
     "model_catalog": CATALOG_SCHEMA,
+    "model_trees": MODEL_TREES_SCHEMA,
 }
 
 # Typed readings produced by payload ingest.
