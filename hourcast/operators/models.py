@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
@@ -99,39 +100,55 @@ ESTIMATORS: dict[str, tuple[Callable[[], object], bool]] = {
 
 
 #: Ensembles fitted side by side. Each keeps its split statistics on the driver while it is fitted.
-PARALLEL_FITS = 3
+PARALLEL_FITS = 4
+#: Training rows that are worth a task of their own.
+ROWS_PER_TASK = 5_000
 
 
 def training_rows(supervised: DataFrame) -> DataFrame:
-    """The rows dealt to one partition for each core and cached: trees are grown in thousands of short passes over them."""
-    return supervised.repartition(supervised.sparkSession.sparkContext.defaultParallelism).cache()
+    """The rows cached in partitions of at least ``ROWS_PER_TASK`` rows, at most one for each core.
 
+    Trees are grown in thousands of short passes over these rows, so needless tasks cost more than they save.
+    """
+    cores = supervised.sparkSession.sparkContext.defaultParallelism
+    return supervised.repartition(max(1, min(cores, supervised.count() // ROWS_PER_TASK))).cache()
 
-def tree_backtest(supervised: DataFrame, key: str, folds: list[Fold] | None = None,
-                  parallelism: int = PARALLEL_FITS, estimators: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Fit the ``key`` ensemble on each fold's training rows and score its test rows.
 
-    Returns the fold metrics (fold, n_train, n_test, rmse, mae, r2) and the test predictions. Up to
-    ``parallelism`` folds are fitted at the same time.
-    """
-    make, centre = (estimators or ESTIMATORS)[key]
-    folds = folds if folds is not None else time_fold_bounds(supervised)
-    spark = supervised.sparkSession
+def before_fold(supervised: DataFrame, fold: Fold) -> DataFrame:
+    """The rows that a fold trains on."""
+    return supervised.where(F.col("timestamp") < F.lit(fold.test_start).cast("timestamp"))
+
 
-    def fit(f: Fold) -> tuple[Fold, FittedEnsemble, int]:
-        train = supervised.where(F.col("timestamp") < F.lit(f.test_start).cast("timestamp"))
-        return f, fit_ensemble(make(), train, centre=centre), train.count()
+def score_folds(supervised: DataFrame, folds: list[Fold], fitted: list[FittedEnsemble]) -> tuple[DataFrame, DataFrame]:
+    """Score each fold's test rows with its ensemble.
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(folds)))) as pool:
-        fitted = list(pool.map(fit, folds))
+    Returns the fold metrics (fold, n_train, n_test, rmse, mae, r2) and the test predictions.
+    """
     tests = assign_test_fold(supervised, folds)
-    scored = None
-    for f, model, _ in fitted:
-        part = model.predict(tests.where(F.col("fold") == f.fold))
-        scored = part if scored is None else scored.unionByName(part)
-    n_train = spark.createDataFrame([(f.fold, n) for f, _, n in fitted], "fold INT, n_train BIGINT")
-    metrics = (fold_scores(scored).join(n_train, "fold").select("fold", "n_train", "n_test", "rmse", "mae", "r2"))
-    return metrics, scored
+    parts = [model.predict(tests.where(F.col("fold") == f.fold)) for f, model in zip(folds, fitted)]
+    scored = reduce(DataFrame.unionByName, parts)
+    n_train = supervised.sparkSession.createDataFrame([(f.fold, before_fold(supervised, f).count()) for f in folds],
+                                                      "fold INT, n_train BIGINT")
+    return fold_scores(scored).join(n_train, "fold").select("fold", "n_train", "n_test", "rmse", "mae", "r2"), scored
+
+
+def fit_side_by_side(fits: list[tuple[str, DataFrame]], parallelism: int = PARALLEL_FITS,
+                     estimators: dict | None = None) -> list[FittedEnsemble]:
+    """Fit an ensemble for each (key, training rows), up to ``parallelism`` at the same time."""
+    def fit(job: tuple[str, DataFrame]) -> FittedEnsemble:
+        make, centre = (estimators or ESTIMATORS)[job[0]]
+        return fit_ensemble(make(), job[1], centre=centre)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fit, fits))
+
+
+def tree_backtest(supervised: DataFrame, key: str, folds: list[Fold] | None = None,
+                  parallelism: int = PARALLEL_FITS, estimators: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit the ``key`` ensemble on each fold's training rows and score its test rows, as :func:`score_folds` returns them."""
+    folds = folds if folds is not None else time_fold_bounds(supervised)
+    fitted = fit_side_by_side([(key, before_fold(supervised, f)) for f in folds], parallelism, estimators)
+    return score_folds(supervised, folds, fitted)
 
 
 def recursive_tree_forecast(model: FittedEnsemble, start: DataFrame, steps: int = 72,
