@@ -89,12 +89,17 @@ def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                   sample_docs: int = 2000, dictionary_bytes: int = 262_144) -> QualityModel:
     """Fit the model on at most ``sample_docs`` documents of each class, picked by a hash of the id.
 
-    Documents of up to 20,000 characters come first, to bound what is collected. Rows without a label or text teach nothing.
+    Documents of up to 20,000 characters come first, to bound what is collected. Of a class with many rows, only those
+    with the lowest hashes, about twice the sample, are sorted. Rows without a label or text teach nothing.
     """
-    picked = Window.partitionBy("label").orderBy(F.length("text") > 20_000, F.xxhash64("id"), "text")
-    sample = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("label"))
-              .filter("label is not null and text is not null").withColumn("nth", F.row_number().over(picked))
-              .filter(F.col("nth") <= sample_docs))
+    good = F.col(label_col) == 1
+    rows = {row["label"]: row["count"] for row in labelled.groupBy(good.alias("label")).count().collect()}
+    draw = F.shiftrightunsigned(F.xxhash64(id_col), 11) / F.lit(float(1 << 53))
+    in_class = F.when(good, rows.get(True, 0)).otherwise(rows.get(False, 0))
+    picked = Window.partitionBy("label").orderBy(F.length("text") > 20_000, "draw", "text")
+    sample = (labelled.select(F.col(text_col).alias("text"), good.alias("label"), draw.alias("draw"), in_class.alias("in_class"))
+              .filter("label is not null and text is not null").filter(F.col("draw") * F.col("in_class") <= 2 * sample_docs)
+              .withColumn("nth", F.row_number().over(picked)).filter(F.col("nth") <= sample_docs))
     texts: dict[bool, list[str]] = {True: [], False: []}
     for row in sample.orderBy("label", "nth").toLocalIterator():
         texts[row["label"]].append(row["text"])
