@@ -97,6 +97,10 @@ def test_training_job_registers_usable_models(spark, sf_small):
     board = run_train_and_select(spark, features, f"{out}/catalog", out, estimators=small).collect()
     assert len(board) == 3 and sum(r.is_champion for r in board) == 1
     rows = training.supervised_dataset(features)
+    reports = {name: spark.read.option("header", True).csv(f"{out}/holdout_{name}_csv") for name in ("hourly", "daily")}
+    assert reports["hourly"].columns == ["location_id", "timestamp", "actual", "predicted"]
+    assert reports["daily"].columns == ["location_id", "date", "actual", "predicted", "abs_error", "n_hours"]
+    assert reports["daily"].agg(F.sum("n_hours")).first()[0] == reports["hourly"].count() > 0
     newest = spark.read.parquet(f"{out}/catalog").where(F.col("model_path").startswith(out))
     assert newest.count() == 4
     for name in ("aqi_rf_24h", "aqi_gbr_24h"):
