@@ -1,7 +1,7 @@
 """Near-duplicate detection with ProbMinHash signatures, banding and exact verification.
 
-Each distinct text is a set of weighted shingles. Its shingles arrive in a Poisson process, the heavier
-the sooner, and claim the places of the signature; arrivals stop as soon as none can win a place any
+Each distinct text is a set of shingles of equal weight, however often it repeats them. They arrive in a
+Poisson process and claim the places of the signature; arrivals stop as soon as none can win a place any
 more. Two signatures agree in a place with the probability Jaccard similarity of their texts. Texts
 whose signatures agree in a whole band meet in a bucket.
 
@@ -91,8 +91,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for keys, words, sizes in _slices(batches):
-        owner, shingle, count = shingles(words, sizes, width)
-        held = signatures(owner, shingle, 1 + np.log(count), len(sizes))
+        owner, shingle, _ = shingles(words, sizes, width)
+        held = signatures(owner, shingle, np.ones(len(owner)), len(sizes))  # as verified: repeats don't count
         bands = np.zeros((len(sizes), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for column in range(ROWS):
             bands = _mixed(bands * GOLDEN + held[:, column::ROWS])
