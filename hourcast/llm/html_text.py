@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from hourcast.llm.corpus import read_table
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*'|["'])*+)>""", re.S)
-HIDDEN_STYLE = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+#: Name and quoted or bare value of an attribute, and property and value of a style declaration.
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+DECLARATION = re.compile(r"""(?<![\w-])([\w-]+)\s*:((?:[^;"'(]|"[^"]*"|'[^']*'|\([^)]*\))*+)""")
+HIDING = re.compile("hidden|style", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 #: Elements whose content is no markup, and elements that are never shown.
@@ -40,6 +43,21 @@ ENDS = {
 KEEPS_PARAGRAPH = {"td", "th", "caption", "button", "object"}
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden by ``hidden`` or its own style. Of attributes of one name, the first counts."""
+    if not HIDING.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    style: dict[str, tuple[bool, str]] = {}
+    for name, value in DECLARATION.findall(unescape(values.get("style", "")).lower()):
+        value, _, important = value.partition("!")
+        if important or not style.get(name, (False,))[0]:
+            style[name] = bool(important), value.strip()
+    return "hidden" in values or style.get("display", ("", ""))[1] == "none" or style.get("visibility", ("", ""))[1] == "hidden"
+
+
 class Element:
     __slots__ = ("tag", "seen", "children")
 
@@ -90,7 +108,7 @@ def build_tree(page: str) -> Element:
         if closing:
             end({tag}, {"table"} if tag != "table" else set())
             continue
-        start(tag, tag not in UNSEEN and not HIDDEN_STYLE.search(attributes))
+        start(tag, tag not in UNSEEN and not is_hidden(attributes))
         if tag in RAW:
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             open_[-1].children.append(page[at:close.start() if close else len(page)])
