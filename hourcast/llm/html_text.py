@@ -29,6 +29,8 @@ BLANKS = re.compile(r"[ \t\n\r\f]+")
 RAW = {"script", "style", "textarea", "title", "xmp"}
 UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "object", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements that can stand in a head; any other ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that start on a new line, and how many line ends set them off.
 BLOCKS = dict.fromkeys(("address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption",
                         "footer", "form", "header", "hr", "legend", "li", "main", "nav", "option", "search", "section", "summary", "tr"), 1) | dict.fromkeys(
@@ -84,7 +86,18 @@ def build_tree(page: str) -> Element:
             if open_[depth].tag in within:
                 return
 
+    def end_head() -> None:
+        if open_[-1].tag == "head":
+            end({"head"}, set())
+
+    def write(text: str) -> None:
+        if text.strip(" \t\n\r\f"):
+            end_head()
+        open_[-1].children.append(text)
+
     def start(tag: str, seen: bool) -> None:
+        if tag not in IN_HEAD:
+            end_head()
         if tag in ENDS:
             end(*ENDS[tag])
         if tag in BLOCKS:
@@ -100,7 +113,7 @@ def build_tree(page: str) -> Element:
     at, last = 0, page.rfind(">") + 1
     while token := TOKEN.search(page, at, last):
         if token.start() > at:
-            open_[-1].children.append(page[at:token.start()])
+            write(page[at:token.start()])
         at = token.end()
         closing, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
         if tag == "html" or not tag:
@@ -115,7 +128,7 @@ def build_tree(page: str) -> Element:
             at = close.end() if close else len(page)
             held[open_.pop().tag] -= 1
     if at < len(page):
-        open_[-1].children.append(page[at:])
+        write(page[at:])
     return root
 
 
