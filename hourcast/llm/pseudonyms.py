@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 from hourcast.llm.corpus import read_table
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Country codes of phone numbers; none begins with another.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: What can stand between two digits of a phone number.
+GAP = r"(?: ?\(|\) ?| ?/ ?|[ .-])?"
+#: Digits after the country code, where a country has numbers of one length; they tell where a number ends.
+LENGTHS = {8: "4[57]", 9: "3[134]|4[018]|5[16]|61|351|380|42[01]", 10: "1|7|30|44|52|57|9[01]"}
+#: Forms of phone numbers: with country code; then French, Spanish and German ones without.
+PHONES = (
+    *(rf"\+(?:{codes})(?: ?\(0\))?(?:{GAP}\d){{{n}}}" for n, codes in LENGTHS.items()),
+    rf"{COUNTRY}(?: ?\(0\))?{GAP}(?:\d{{1,5}}{GAP}\d{{5,9}}(?:-\d{{1,4}})?|\d{{1,5}}(?:{GAP}\d{{2,4}}){{2,4}}|\d{{6,12}})",
+    r"0[1-9](?:[ .-]\d\d){4}", r"[6-9]\d\d(?:(?:[ .-]\d{3}){2}|(?:[ .-]\d\d){3})", r"0[1-9]\d{8,9}",
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?/ ?|[ -]))(?:\d{5,8}|\d{3,4}[ -]\d{2,4}(?:[ -]\d\d)?)",
+)
 #: Patterns of each kind, in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -23,7 +36,8 @@ PATTERNS = {
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "number": r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
-    "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{4}(?!\d)"
+             rf"|(?<![\p{{L}}\d+]|\d[.,/-])(?:{'|'.join(PHONES)})(?![\p{{L}}\d])",
 }
 ANY = "|".join(PATTERNS.values())
 #: Dates are permuted within spans of 250 x 292 days, counted from 1900-01-01.
@@ -90,46 +104,62 @@ def _ip(match: Column, key: str) -> Column:
     return _let(pair, lambda p: F.concat_ws(".", *(x.cast("string") for h in ("l", "r") for x in (F.floor(p[h] / 256), p[h] % 256))))
 
 
+def _moved(day: Column, key: str) -> Column:
+    place = F.pmod(F.datediff(day, F.lit("1900-01-01").cast("date")), F.lit(SPAN[0] * SPAN[1]))
+    pair = _permuted(F.floor(place / SPAN[1]), place % SPAN[1], F.lit(SPAN[0]), F.lit(SPAN[1]), "date", key)
+    return _let(pair, lambda p: F.date_add(day, (p["l"] * SPAN[1] + p["r"] - place).cast("int")))
+
+
 def _date(match: Column, form: str, key: str) -> Column:
     """Dates that no calendar has stay as they are."""
-    def moved(day: Column) -> Column:
-        place = F.pmod(F.datediff(day, F.lit("1900-01-01").cast("date")), F.lit(SPAN[0] * SPAN[1]))
-        pair = _permuted(F.floor(place / SPAN[1]), place % SPAN[1], F.lit(SPAN[0]), F.lit(SPAN[1]), "date", key)
-        return _let(pair, lambda p: F.date_format(F.date_add(day, (p["l"] * SPAN[1] + p["r"] - place).cast("int")), form))
-    return F.coalesce(_let(F.try_to_timestamp(match, F.lit(form)).cast("date"), moved), match)
+    return F.coalesce(_let(F.try_to_timestamp(match, F.lit(form)).cast("date"), lambda day: F.date_format(_moved(day, key), form)), match)
+
+
+def _slashed_date(match: Column, key: str) -> Column:
+    """Day/month, or month/day where the second number can only be a day.
+
+    Dates of the second form are moved on until they have that form again, so none meets the pseudonym of a first-form date.
+    """
+    def month_first(day: Column) -> Column:
+        moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), _moved(day, key), lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(_moved(d, key)))
+        return F.date_format(moved, "MM/dd/yyyy")
+    swapped = F.coalesce(_let(F.try_to_timestamp(match, F.lit("MM/dd/yyyy")).cast("date"), month_first), match)
+    return F.when(F.substr(match, F.lit(4), F.lit(2)) > "12", swapped).otherwise(_date(match, "dd/MM/yyyy", key))
 
 
 def _pseudonym(match: Column, key: str) -> Column:
     """The pseudonym of a match of any of the patterns."""
-    plain = lambda kind: _let(_digits_of(F.regexp_replace(match, r"^\+\d{1,3}", "")), lambda d: _refilled(match, _permuted_digits(d, kind, key)))
+    plain = lambda kind, kept="^$": _let(_digits_of(F.regexp_replace(match, kept, "")), lambda d: _refilled(match, _permuted_digits(d, kind, key)))
     email = F.concat(F.lit("user"), F.lpad((_keyed_number(key, F.lower(match)) % 10**12).cast("string"), 12, "0"), F.lit("@example.com"))
     return (F.when(match.contains("@"), email)
             .when(match.rlike(r"^\d+(\.\d+){3}$"), _ip(match, key))
             .when(match.rlike(r"^\d{4}-\d\d-\d\d$"), _date(match, "yyyy-MM-dd", key))
             .when(match.rlike(r"^\d\d\.\d\d\.\d{4}$"), _date(match, "dd.MM.yyyy", key))
-            .when(match.rlike(r"^\d\d/\d\d/\d{4}$"), _date(match, "dd/MM/yyyy", key))
+            .when(match.rlike(r"^\d\d/\d\d/\d{4}$"), _slashed_date(match, key))
             .when(match.rlike(r"^\d{3}-\d\d-\d{4}$"), plain("ssn"))
             .when(match.rlike(r"^\d{4}") & (F.length(_digits_of(match)) >= 13), _number(match, key))
-            .otherwise(plain("phone")))
+            .otherwise(plain("phone", rf"^(?:{COUNTRY}(?: ?\(0\))?|\(?0[1-9])")))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal data in the text and add ``n_replaced``, the number of values replaced.
 
     The same ``key`` gives the same pseudonyms in every run and document. Numbers keep their separators, their country
-    code and whether their Luhn check holds; e-mail addresses, which have no fixed format, become a keyed ``user`` number.
+    code or leading zero and the digit after it, and whether their Luhn check holds; e-mail addresses, which have no fixed format, become a keyed ``user`` number.
     A null text stays null, with 0 values; a text without personal data stays as it is.
     """
     found = F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0))
     between = F.split(text_col, ANY, -1)
     replaced = F.concat(F.element_at("__between", 1), F.array_join(F.zip_with(
-        F.transform("__found", lambda m: _pseudonym(m, key)), F.slice("__between", 2, F.size("__found")), lambda new, after: F.concat(new, after)), ""))
+        "__new", F.slice("__between", 2, F.size("__found")), lambda new, after: F.concat(new, after)), ""))
     some = F.col("__found").isNotNull()
     marked = docs.withColumn("__found", F.when(F.col(text_col).rlike(ANY), found))
+    changed = F.filter(F.zip_with("__found", "__new", lambda old, new: old != new), lambda differs: differs)
     return (marked.withColumn("__between", F.when(some, between))
+            .withColumn("__new", F.when(some, F.transform("__found", lambda m: _pseudonym(m, key))))
             .withColumn(text_col, F.when(some, replaced).otherwise(F.col(text_col)))
-            .withColumn("n_replaced", F.when(some, F.size("__found")).otherwise(0).cast("long"))
-            .drop("__found", "__between"))
+            .withColumn("n_replaced", F.when(some, F.size(changed)).otherwise(0).cast("long"))
+            .drop("__found", "__between", "__new"))
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
