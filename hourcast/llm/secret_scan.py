@@ -25,7 +25,8 @@ KNOWN = {
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Least entropy in bits for each class; the first class whose characters make up the string counts. None: never a secret.
-CLASSES = {r"^[0-9_=-]+$": None, r"^[A-Za-z_=-]+$": None, r"^[0-9A-Fa-f]+$": 3.0, r"^[A-Za-z0-9+/_=-]+$": 3.7}
+#: Strings without a digit need more than long words and most identifiers have.
+CLASSES = {r"^[0-9_=-]+$": None, r"^[A-Za-z_=-]+$": 3.9, r"^[0-9A-Fa-f]+$": 3.0, r"^[A-Za-z0-9+/_=-]+$": 3.7}
 #: Random-looking strings that aren't secret: UUIDs, and paths of words.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^/?([a-z]+[/_-])+[a-z]*[0-9]*$")
 
