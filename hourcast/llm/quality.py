@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -50,8 +51,12 @@ class QualityModel:
 
     @staticmethod
     def _sample(texts: Sequence[str], size: int) -> bytes:
+        """An equal share of each text, from a place picked by a hash, so that every part of the texts is represented."""
         each = max(1, size // max(1, len(texts)))
-        return b"\n".join(_utf8(t)[:each] for t in texts)[:size]
+        def share(raw: bytes) -> bytes:
+            start = crc32(raw) % max(1, len(raw) - each + 1)
+            return raw[start:start + each]
+        return b"\n".join(share(_utf8(t)) for t in texts)[:size]
 
     @cached_property
     def compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -91,6 +96,7 @@ def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Documents of up to 20,000 characters come first, to bound what is collected. Of a class with many rows, only those
     with the lowest hashes, about twice the sample, are sorted. Rows without a label or text teach nothing.
+    A dictionary holds at most ``dictionary_bytes``, shared equally by the texts that feed it.
     """
     good = F.col(label_col) == 1
     rows = {row["label"]: row["count"] for row in labelled.groupBy(good.alias("label")).count().collect()}
