@@ -6,9 +6,13 @@ after which the sum of squares of the numbers of windows at each level is smalle
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,6 +25,56 @@ from hourcast.llm.corpus import read_table, text_slices
 
 #: A piece of a document: its row in the output, where it starts in the document, and its token ids.
 Piece = tuple[dict, int, np.ndarray]
+#: White space as byte-level vocabularies see it.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A word before ASCII punctuation (but for the apostrophe) or white space, or else all up to the next white space.
+WORD = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?![^{SPACE}!-&(-/:-@\[-`{{-~])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+
+
+class Encoder:
+    """The token ids of texts, by the tokenizer that a JSON ``definition`` describes.
+
+    Byte-level vocabularies split texts where words end before they form tokens. With them, each word is encoded once and then
+    remembered, up to ``remembered`` characters in all.
+    """
+
+    def __init__(self, definition: str, remembered: int = 8_000_000):
+        self.definition, self.remembered = definition, remembered
+        described = json.loads(definition)
+        split = described.get("pre_tokenizer") or {}
+        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+                        and not described.get("normalizer"))
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        return tokenizer
+
+    @cached_property
+    def known(self) -> dict[str, bytes]:
+        return {}
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k not in ("tokenizer", "known")}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        if not self.by_word:
+            return self._encoded(texts)
+        if sum(map(len, self.known)) > self.remembered:
+            self.known.clear()
+        words = [WORD.findall(text) for text in texts]
+        new = list(set().union(*words) - self.known.keys())
+        self.known.update(zip(new, self._encoded(new)))
+        return [b"".join(map(self.known.__getitem__, found)) for found in words]
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = np.cumsum([4 * len(found) for found in ids]).tolist()
+        raw = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
+        return [raw[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def _tokens(window: list[Piece]) -> int:
@@ -122,11 +176,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     A task holds at most ``max_open`` windows, and the tokens of one long text or two million characters.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary of fixed size
+        shared = docs.sparkSession.sparkContext.broadcast(Encoder(file.read()))  # a vocabulary of fixed size
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer = Tokenizer.from_str(shared.value), Packer(length, max_open)
-        encoder.encode_special_tokens = True  # their names in a text are ordinary text
+        packer = Packer(length, max_open)
         number = TaskContext.get().partitionId() << 40
 
         def rows() -> pd.DataFrame:
@@ -143,8 +196,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 texts = batch["text"].iloc[part].fillna("").tolist()
-                for doc_id, found in zip(batch["id"].iloc[part], encoder.encode_batch_fast(texts, add_special_tokens=False)):
-                    ids = np.array([*found.ids, end_id], dtype="<u4")
+                for doc_id, found in zip(batch["id"].iloc[part], shared.value.encode(texts)):
+                    ids = np.append(np.frombuffer(found, dtype="<u4"), np.uint32(end_id))
                     packer.add({"id": doc_id, "tokens": len(ids)}, ids)
                 yield rows()
         packer.close(last=True)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from hourcast.llm.packing import Packer, pack_documents, packed_documents
+from hourcast.llm.packing import Encoder, Packer, pack_documents, packed_documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, ids string, start string"
@@ -58,6 +58,19 @@ def test_documents_that_fit_stay_whole(spark, rows):
     assert sum(n > 1 for n in cut.values()) < 30
 
 
+def test_remembered_words_give_the_same_tokens():
+    """Made-up texts of all that could shift where words end: white space, apostrophes, digits, punctuation, controls."""
+    rng = random.Random(3)
+    parts = ["a", "Don't", "'s", "é", "×", "ß", "ɐ", "中", "12", "٣", "_", "-", "...", " ", "  ", "\n", "\t", "\x85", "\xa0", "\x1c", "\u200b", "\u3000", "\r\n", "😀"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(5000)]
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = Encoder(file.read(), remembered=1000)
+    assert encoder.by_word
+    for at in range(0, 5000, 1000):
+        part = texts[at:at + 1000]
+        assert encoder.encode(part) == encoder._encoded(part)
+
+
 def test_levels_follow_the_sum_of_squares():
     """Every choice against trying all of them."""
     rng, packer, levels = random.Random(2), Packer(12, 10**6), collections.Counter()
