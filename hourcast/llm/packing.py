@@ -31,19 +31,37 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?![^{SPACE}!-&(-/:-@\[-`{{-~])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
+class Words(dict):
+    """Numbers words in the order in which they are first looked up; ``new`` lists those not yet encoded."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 class Encoder:
     """The token ids of texts, by the tokenizer that a JSON ``definition`` describes.
 
     Byte-level vocabularies split texts where words end before they form tokens. With them, each word is encoded once and then
-    remembered, up to ``remembered`` characters in all.
+    remembered, until there are more than ``remembered`` words.
     """
 
-    def __init__(self, definition: str, remembered: int = 8_000_000):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
         self.definition, self.remembered = definition, remembered
         described = json.loads(definition)
         split = described.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
                         and not described.get("normalizer"))
+        self._forget()
+
+    def _forget(self) -> None:
+        """``ids`` has the tokens of all known words, and those of word ``n`` run from ``ends[n]`` to ``ends[n + 1]``."""
+        self.known, self.ids, self.ends = Words(), np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -52,29 +70,32 @@ class Encoder:
         tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         return tokenizer
 
-    @cached_property
-    def known(self) -> dict[str, bytes]:
-        return {}
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("tokenizer", "known")}
+    def __reduce__(self):
+        return Encoder, (self.definition, self.remembered)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         if not self.by_word:
-            return self._encoded(texts)
-        if sum(map(len, self.known)) > self.remembered:
-            self.known.clear()
+            ids, ends = self.encode_whole(texts)
+            return np.split(ids, ends[:-1])
+        if len(self.known) > self.remembered:
+            self._forget()
         words = [WORD.findall(text) for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, self._encoded(new)))
-        return [b"".join(map(self.known.__getitem__, found)) for found in words]
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64)
+        if self.known.new:
+            ids, ends = self.encode_whole(self.known.new)
+            self.known.new = []
+            self.ids, self.ends = np.append(self.ids, ids), np.append(self.ends, self.ends[-1] + ends)
+        starts = self.ends[numbers]
+        ends = np.cumsum(self.ends[numbers + 1] - starts)
+        sizes = np.diff(ends, prepend=0)
+        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+        return np.split(ids, np.append(0, ends)[np.cumsum([len(found) for found in words])][:-1])
+
+    def encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text ends there."""
         ids = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ends = np.cumsum([4 * len(found) for found in ids]).tolist()
-        raw = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
-        return [raw[start:end] for start, end in zip([0, *ends], ends)]
+        return np.fromiter(chain.from_iterable(ids), dtype="<u4"), np.cumsum([len(found) for found in ids])
 
 
 def _tokens(window: list[Piece]) -> int:
@@ -197,7 +218,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
             for part in text_slices(batch["text"]):
                 texts = batch["text"].iloc[part].fillna("").tolist()
                 for doc_id, found in zip(batch["id"].iloc[part], shared.value.encode(texts)):
-                    ids = np.append(np.frombuffer(found, dtype="<u4"), np.uint32(end_id))
+                    ids = np.append(found, np.uint32(end_id))
                     packer.add({"id": doc_id, "tokens": len(ids)}, ids)
                 yield rows()
         packer.close(last=True)

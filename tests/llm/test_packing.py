@@ -68,7 +68,8 @@ def test_remembered_words_give_the_same_tokens():
     assert encoder.by_word
     for at in range(0, 5000, 1000):
         part = texts[at:at + 1000]
-        assert encoder.encode(part) == encoder._encoded(part)
+        ids, ends = encoder.encode_whole(part)
+        assert [found.tolist() for found in encoder.encode(part)] == [found.tolist() for found in np.split(ids, ends[:-1])]
 
 
 def test_levels_follow_the_sum_of_squares():
