@@ -28,14 +28,14 @@ Piece = tuple[dict, int, np.ndarray]
 #: White space as byte-level vocabularies see it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word before ASCII punctuation (but for the apostrophe) or white space, or else all up to the next white space.
-WORD = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?![^{SPACE}!-&(-/:-@\[-`{{-~])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+WORD = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^{SPACE}!-&(-/:-@\[-`{{-~])|[{SPACE}]*+[^{SPACE}]++|[{SPACE}]++")
 
 
 class Words(dict):
     """Numbers words in the order in which they are first looked up; ``new`` lists those not yet encoded."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, known: dict[str, int]):
+        super().__init__(known)
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -45,14 +45,14 @@ class Words(dict):
 
 
 class Encoder:
-    """The token ids of texts, by the tokenizer that a JSON ``definition`` describes.
+    """The token ids of texts, each followed by ``end_id``, by the tokenizer that a JSON ``definition`` describes.
 
     Byte-level vocabularies split texts where words end before they form tokens. With them, each word is encoded once and then
     remembered, until there are more than ``remembered`` words.
     """
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
-        self.definition, self.remembered = definition, remembered
+    def __init__(self, definition: str, end_id: int, remembered: int = 1_500_000):
+        self.definition, self.end_id, self.remembered = definition, end_id, remembered
         described = json.loads(definition)
         split = described.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
@@ -60,8 +60,11 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        """``ids`` has the tokens of all known words, and those of word ``n`` run from ``ends[n]`` to ``ends[n + 1]``."""
-        self.known, self.ids, self.ends = Words(), np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+        """``ids`` has the tokens of all known words, and those of word ``n`` run from ``ends[n]`` to ``ends[n + 1]``.
+
+        The empty word stands for the end of a text.
+        """
+        self.known, self.ids, self.ends = Words({"": 0}), np.array([self.end_id], dtype="<u4"), np.array([0, 1])
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -71,16 +74,16 @@ class Encoder:
         return tokenizer
 
     def __reduce__(self):
-        return Encoder, (self.definition, self.remembered)
+        return Encoder, (self.definition, self.end_id, self.remembered)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if not self.by_word:
             ids, ends = self.encode_whole(texts)
-            return np.split(ids, ends[:-1])
+            return [np.append(found, self.ids[0]) for found in np.split(ids, ends[:-1])]
         if len(self.known) > self.remembered:
             self._forget()
-        words = [WORD.findall(text) for text in texts]
+        words = [[*WORD.findall(text), ""] for text in texts]
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64)
         if self.known.new:
             ids, ends = self.encode_whole(self.known.new)
@@ -114,15 +117,27 @@ def _move(source: list[Piece], window: list[Piece], room: int) -> int:
 class Packer:
     """Windows of ``length`` tokens that are being filled, and those that are full.
 
-    ``counts[level]`` is the number of windows with ``level`` tokens so far, and ``waiting[level]`` has their pieces. When more
-    than ``max_open`` windows wait, some of what they hold is cut to fill them.
+    ``waiting[level]`` has the windows with ``level`` tokens so far. When more than ``max_open`` windows wait, some of what they hold is
+    cut to fill them. ``leaving`` and ``reaching`` are what the sum of squares gains when a window leaves or reaches each level.
     """
 
     def __init__(self, length: int, max_open: int):
         self.length, self.max_open = length, max_open
-        self.counts = np.zeros(length + 1, dtype=np.int64)
-        self.waiting: dict[int, list[list[Piece]]] = {}
         self.full: list[list[Piece]] = []
+        self._restart()
+
+    def _restart(self) -> None:
+        self.open = 0
+        self.waiting: list[list[list[Piece]]] = [[] for _ in range(self.length)]
+        self.leaving = np.full(self.length, self.length ** 4)  # none waits there
+        self.reaching = np.ones(self.length + 1, dtype=np.int64)
+        self.leaving[0] = self.reaching[self.length] = 0  # empty and full windows don't count
+
+    def _count(self, level: int) -> None:
+        """Note how many windows now wait at a level."""
+        n = len(self.waiting[level])
+        self.leaving[level] = 1 - 2 * n if n else self.length ** 4
+        self.reaching[level] = 2 * n + 1
 
     def add(self, doc: dict, ids: np.ndarray) -> None:
         """Place a document. What it has beyond whole windows is kept in one piece."""
@@ -130,32 +145,36 @@ class Packer:
         self.full += [[(doc, at, ids[at:at + self.length])] for at in range(0, whole, self.length)]
         if whole < len(ids):
             self._place((doc, whole, ids[whole:].copy()))  # no view, which would keep the whole document
-        if self.counts.sum() > self.max_open:
+        if self.open > self.max_open:
             self.close()
 
     def _place(self, piece: Piece) -> None:
         size = len(piece[2])
-        # What the sum of squares gains when a window moves up from each level: empty and full ones don't count.
-        left = np.where(self.counts[:self.length - size + 1] > 0, 1 - 2 * self.counts[:self.length - size + 1], self.length ** 4)
-        reached = 2 * self.counts[size:] + 1
-        left[0], reached[-1] = 0, 0
-        level = len(left) - 1 - int((left + reached)[::-1].argmin())  # on a tie, the fullest
-        window = self.waiting[level].pop() if level else []
+        gain = self.leaving[:self.length - size + 1] + self.reaching[size:]
+        level = len(gain) - 1 - int(gain[::-1].argmin())  # on a tie, the fullest
+        window = []
+        if level:
+            window = self.waiting[level].pop()
+            self._count(level)
+            self.open -= 1
         window.append(piece)
-        self.counts[level] -= level > 0
-        if level + size == self.length:
+        self._wait(window, level + size)
+
+    def _wait(self, window: list[Piece], level: int) -> None:
+        if level == self.length:
             self.full.append(window)
         else:
-            self.counts[level + size] += 1
-            self.waiting.setdefault(level + size, []).append(window)
+            self.waiting[level].append(window)
+            self._count(level)
+            self.open += 1
 
     def close(self, last: bool = False) -> None:
         """Fill the fullest windows that wait with what the emptiest hold, cut where a window ends.
 
         The rest, less than a window, waits on, or at the ``last`` time goes to windows of 2^k tokens, which need no padding.
         """
-        windows = deque(window for level in sorted(self.waiting, reverse=True) for window in self.waiting[level])
-        self.counts[:], self.waiting = 0, {}
+        windows = deque(window for at_level in reversed(self.waiting) for window in at_level)
+        self._restart()
         rest: list[Piece] = []
         while windows:
             window = windows.popleft()
@@ -169,7 +188,7 @@ class Packer:
                 self.full.append(window)
         size = _tokens(rest)
         if rest and not last:
-            self.counts[size], self.waiting = 1, {size: [rest]}
+            self._wait(rest, size)
         elif rest:
             for room in (1 << k for k in reversed(range(size.bit_length())) if size >> k & 1):
                 window = []
@@ -197,7 +216,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     A task holds at most ``max_open`` windows, and the tokens of one long text or two million characters.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(Encoder(file.read()))  # a vocabulary of fixed size
+        shared = docs.sparkSession.sparkContext.broadcast(Encoder(file.read(), end_id))  # a vocabulary of fixed size
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = Packer(length, max_open)
@@ -217,8 +236,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 texts = batch["text"].iloc[part].fillna("").tolist()
-                for doc_id, found in zip(batch["id"].iloc[part], shared.value.encode(texts)):
-                    ids = np.append(found, np.uint32(end_id))
+                for doc_id, ids in zip(batch["id"].iloc[part], shared.value.encode(texts)):
                     packer.add({"id": doc_id, "tokens": len(ids)}, ids)
                 yield rows()
         packer.close(last=True)

@@ -64,12 +64,12 @@ def test_remembered_words_give_the_same_tokens():
     parts = ["a", "Don't", "'s", "é", "×", "ß", "ɐ", "中", "12", "٣", "_", "-", "...", " ", "  ", "\n", "\t", "\x85", "\xa0", "\x1c", "\u200b", "\u3000", "\r\n", "😀"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(5000)]
     with open(VOCABULARY, encoding="utf-8") as file:
-        encoder = Encoder(file.read(), remembered=1000)
+        encoder = Encoder(file.read(), end_id=7, remembered=1000)
     assert encoder.by_word
     for at in range(0, 5000, 1000):
         part = texts[at:at + 1000]
         ids, ends = encoder.encode_whole(part)
-        assert [found.tolist() for found in encoder.encode(part)] == [found.tolist() for found in np.split(ids, ends[:-1])]
+        assert [found.tolist() for found in encoder.encode(part)] == [[*found.tolist(), 7] for found in np.split(ids, ends[:-1])]
 
 
 def test_levels_follow_the_sum_of_squares():
@@ -83,7 +83,7 @@ def test_levels_follow_the_sum_of_squares():
             after.subtract([level])
             squares[level] = sum(n * n for h, n in after.items() if 0 < h < 12)
         packer.add({"id": i}, np.zeros(size, dtype="<u4"))
-        now = collections.Counter({h: int(n) for h, n in enumerate(packer.counts) if n})
+        now = collections.Counter({h: len(windows) for h, windows in enumerate(packer.waiting) if windows})
         assert sum(n * n for n in now.values()) == min(squares.values())
         levels = now
 
