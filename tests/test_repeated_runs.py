@@ -5,16 +5,21 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from hourcast.functions.expressions import category_label
-from hourcast.operators import models, payloads, training
+from hourcast.operators import metrics, payloads, training
+from hourcast.operators.ensembles import Boosting, Forest
+from hourcast.operators.saved_trees import load_newest
+from hourcast.operators.scoring import FEEDBACK_FEATURES, forecast_start_rows
 from hourcast.plans.feature_jobs import run_backfill, run_hourly_increment
-from hourcast.plans.model_jobs import run_train_and_select
-from hourcast.schemas import FEATURES_SCHEMA, POLLUTANTS, READINGS_SCHEMA
+from hourcast.plans.model_jobs import run_service_cycle, run_train_and_select
+from hourcast.plans.scoring_jobs import forecast_with_champion
+from hourcast.schemas import FEATURE_COLS, FEATURES_SCHEMA, POLLUTANTS, READINGS_SCHEMA
 from hourcast.session import new_work_dir
+from hourcast.sources.catalog import as_catalog_rows, backtest_registrations, champion_manifest, linear_model
 from hourcast.sources.feature_store import FeatureTable
 from hourcast.sources.tables import read_table
 from hourcast.streaming import jobs
@@ -88,22 +93,79 @@ def test_far_values_are_clamped(spark):
     assert [r.c for r in rows] == ["Very Poor", "Good", None]
 
 
-def test_training_job_registers_usable_models(spark, sf_small):
-    small = {"rf": (lambda: RandomForestRegressor(numTrees=3, maxDepth=3, seed=1, labelCol="_target"), False),
-             "gbr": (lambda: GBTRegressor(maxIter=3, maxDepth=2, seed=1, labelCol="_target"), True)}
+@pytest.fixture(scope="module")
+def trained(spark, sf_small):
+    """The folder of a training run with small ensembles, and its leaderboard."""
     out = new_work_dir(spark, "test")
-    read_table(spark, sf_small, "model_catalog").write.parquet(f"{out}/catalog")
-    features = read_table(spark, sf_small, "aqi_features")
-    board = run_train_and_select(spark, features, f"{out}/catalog", out, estimators=small).collect()
+    for name in ("model_catalog", "model_trees"):
+        read_table(spark, sf_small, name).write.parquet(f"{out}/{name}")
+    board = run_train_and_select(spark, read_table(spark, sf_small, "aqi_features"), f"{out}/model_catalog", f"{out}/model_trees", out,
+                                 forest=Forest(5), boosting=Boosting(8)).collect()
+    return out, board
+
+
+def test_training_job_registers_usable_models(spark, sf_small, trained):
+    out, board = trained
     assert len(board) == 3 and sum(r.is_champion for r in board) == 1
-    rows = training.supervised_dataset(features)
+    rows = training.supervised_dataset(read_table(spark, sf_small, "aqi_features")).toPandas()
     reports = {name: spark.read.option("header", True).csv(f"{out}/holdout_{name}_csv") for name in ("hourly", "daily")}
     assert reports["hourly"].columns == ["location_id", "timestamp", "actual", "predicted"]
     assert reports["daily"].columns == ["location_id", "date", "actual", "predicted", "abs_error", "n_hours"]
     assert reports["daily"].agg(F.sum("n_hours")).first()[0] == reports["hourly"].count() > 0
-    newest = spark.read.parquet(f"{out}/catalog").where(F.col("model_path").startswith(out))
-    assert newest.count() == 4
-    for name in ("aqi_rf_24h", "aqi_gbr_24h"):
-        path = newest.where(F.col("name") == name).first()["model_path"]
-        means = models.load_ensemble(spark, path).predict(rows).agg(F.avg("prediction"), F.avg("label")).first()
-        assert means[0] == pytest.approx(means[1], abs=0.3)
+    catalog, trees = (spark.read.parquet(f"{out}/{name}") for name in ("model_catalog", "model_trees"))
+    newest = catalog.where(F.col("model_path").startswith(out))
+    assert newest.count() == 4 and trees.count() == trees.select("tree_id").distinct().count()
+    for key in ("ridge", "rf", "gbr"):
+        registered, model = load_newest(catalog, trees, f"aqi_{key}_24h")
+        assert registered["model_path"].startswith(out)
+        assert model.predict(rows[FEATURE_COLS].to_numpy(float)).mean() == pytest.approx(rows["label"].mean(), abs=0.3)
+    manifest = champion_manifest(catalog).first()
+    assert manifest["best_model_key"] == board[0]["model_key"] and manifest["rmse"] == board[0]["rmse"]
+
+
+@pytest.mark.parametrize("key", ["ridge", "rf", "gbr"])
+def test_forecast_with_a_champion_of_any_kind(spark, sf_small, trained, key):
+    out, _ = trained
+    catalog, trees = (spark.read.parquet(f"{out}/{name}") for name in ("model_catalog", "model_trees"))
+    crowned = catalog.where(F.col("name") == f"aqi_{key}_24h").orderBy(F.desc("version")).limit(1).withColumns(
+        {"name": F.lit("aqi_champion_24h"), "version": F.lit(1000)})
+    features = read_table(spark, sf_small, "aqi_features")
+    got = {(r["location_id"], r["step"]): r["predicted_aqi"]
+           for r in forecast_with_champion(spark, features, catalog.unionByName(crowned), trees, f"{out}/{key}").collect()}
+    _, model = load_newest(catalog, trees, f"aqi_{key}_24h")
+    starts = [r for r in forecast_start_rows(features).collect()]
+    assert len(got) == 72 * len(starts) > 0
+    for start in starts:
+        row = start.asDict()
+        for step in range(1, 73):
+            if any(start[f] is None for f in FEATURE_COLS):
+                assert got[start["location_id"], step] is None
+                continue
+            predicted = model.predict(np.array([[row[f] for f in FEATURE_COLS]], dtype=float))[0]
+            assert got[start["location_id"], step] == pytest.approx(predicted, rel=1e-9)
+            row |= dict.fromkeys(FEEDBACK_FEATURES, predicted)
+
+
+def test_champions_of_logged_backtests_have_a_winner_and_leave_the_linear_model_usable(spark, sf_small):
+    catalog = read_table(spark, sf_small, "model_catalog")
+    folds = metrics.model_cv_metrics(metrics.fold_metrics(read_table(spark, sf_small, "predictions")))
+    champions = metrics.champion_per_run(folds)
+    grown = catalog.unionByName(as_catalog_rows(backtest_registrations(folds, champions, catalog))).cache()
+    assert champion_manifest(grown).first()["best_model_key"] == champions.orderBy(F.desc("run_id")).first()["model_key"]
+    assert linear_model(grown, "aqi_ridge_24h") == linear_model(catalog, "aqi_ridge_24h") is not None
+
+
+def test_service_cycle_forecasts_from_the_updated_table(spark, sf_small, table):
+    out = new_work_dir(spark, "test")
+    for name in ("model_catalog", "model_trees"):
+        read_table(spark, sf_small, name).write.parquet(f"{out}/{name}")
+    options = {"forest": Forest(3), "boosting": Boosting(3)}
+    end = START + dt.timedelta(hours=9)
+    few = run_service_cycle(spark, table, hours(spark, 0, 10), f"{out}/model_catalog", f"{out}/model_trees", out, end, **options)
+    assert few.count() == 0
+    end = START + dt.timedelta(hours=120)
+    got = run_service_cycle(spark, table, hours(spark, 0, 121), f"{out}/model_catalog", f"{out}/model_trees", out, end, **options).collect()
+    assert [r["step"] for r in sorted(got, key=lambda r: r["step"])] == list(range(1, 73))
+    assert {(r["champion_key"], r["champion_version"]) for r in got} == {("ridge", 61)}
+    assert min(r["timestamp"] for r in got) == (end + dt.timedelta(hours=1)).replace(tzinfo=None)
+    assert all(r["predicted_aqi"] == pytest.approx(2) for r in got)
