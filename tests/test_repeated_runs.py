@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import numpy as np
 import pytest
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.expressions import category_label
 from hourcast.operators import metrics, payloads, training
+from hourcast.operators.cleaning import latest_per_key
 from hourcast.operators.ensembles import Boosting, Forest
+from hourcast.operators.features import feature_build
+from hourcast.operators.increment import RAW_COLS
 from hourcast.operators.saved_trees import load_newest
 from hourcast.operators.scoring import FEEDBACK_FEATURES, forecast_start_rows
 from hourcast.plans.feature_jobs import run_backfill, run_hourly_increment
 from hourcast.plans.model_jobs import run_service_cycle, run_train_and_select
 from hourcast.plans.scoring_jobs import forecast_with_champion
-from hourcast.schemas import FEATURE_COLS, FEATURES_SCHEMA, POLLUTANTS, READINGS_SCHEMA
+from hourcast.schemas import FEATURE_COLS, FEATURES_SCHEMA, KEY, POLLUTANTS, READINGS_SCHEMA
 from hourcast.session import new_work_dir
 from hourcast.sources.catalog import as_catalog_rows, backtest_registrations, champion_manifest, linear_model
 from hourcast.sources.feature_store import FeatureTable
@@ -169,3 +173,50 @@ def test_service_cycle_forecasts_from_the_updated_table(spark, sf_small, table):
     assert {(r["champion_key"], r["champion_version"]) for r in got} == {("ridge", 61)}
     assert min(r["timestamp"] for r in got) == (end + dt.timedelta(hours=1)).replace(tzinfo=None)
     assert all(r["predicted_aqi"] == pytest.approx(2) for r in got)
+
+
+def test_hourly_runs_read_no_history_after_the_first(spark, table, monkeypatch):
+    feed = hours(spark, 0, 200)
+    assert run_hourly_increment(spark, table, feed, START + dt.timedelta(hours=40))
+    monkeypatch.setattr(table, "read", lambda: pytest.fail("the stored table was read"))
+    assert run_hourly_increment(spark, table, feed, START + dt.timedelta(hours=43))
+    corrected = hours(spark, 30, 43, aqi=5, seq=1000)
+    assert table.upsert(feature_build(corrected), "correction")  # changes rows that the next run builds on
+    assert run_hourly_increment(spark, table, feed, START + dt.timedelta(hours=60))
+    assert not run_hourly_increment(spark, table, feed, START + dt.timedelta(hours=60))
+    monkeypatch.undo()
+    latest = table.latest_rows().orderBy("timestamp").collect()
+    assert latest == table.read().select(*RAW_COLS).orderBy("timestamp").collect()[-24:]
+    current = latest_per_key(feed.where(F.col("timestamp") <= START + dt.timedelta(hours=60)).unionByName(corrected), KEY, "ingest_seq")
+    after = F.col("timestamp") > START + dt.timedelta(hours=43)
+    assert table.read().where(after).orderBy("timestamp").collect() == feature_build(current).where(after).orderBy("timestamp").collect()
+
+
+def test_interrupted_insert_is_made_up_for_by_the_next_run(spark, table, monkeypatch):
+    feed = hours(spark, 0, 60)
+    run_hourly_increment(spark, table, feed, START + dt.timedelta(hours=30))
+    monkeypatch.setattr(table, "_written", lambda rows: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run_hourly_increment(spark, table, feed, START + dt.timedelta(hours=40))
+    monkeypatch.undo()
+    assert run_hourly_increment(spark, table, feed, START + dt.timedelta(hours=50))
+    assert table.read().orderBy("timestamp").collect() == feature_build(hours(spark, 0, 51)).orderBy("timestamp").collect()
+
+
+def test_streamed_correction_rewrites_only_the_rows_it_reaches(spark, table):
+    landing, state = new_work_dir(spark, "landing"), new_work_dir(spark, "state")
+    run = lambda: jobs.run_feature_increment(spark, f"{landing}/*", table.path, state, f"{state}/checkpoint", START + dt.timedelta(days=9),
+                                             cold_start=dt.timedelta(days=30))
+    first = hours(spark, 0, 100)
+    first.write.parquet(f"{landing}/0")
+    run()
+    staged = lambda: {p for p in os.listdir(f"{table.path}/_staging") if p.startswith("stream") and p.endswith("_rows")}
+    before = staged()
+    correction, late = hours(spark, 10, 11, aqi=5, seq=1000), hours(spark, 100, 101, seq=1000)
+    correction.unionByName(late).write.parquet(f"{landing}/1")
+    run()
+    (new,) = staged() - before
+    rewritten = {r["timestamp"] for r in spark.read.parquet(f"{table.path}/_staging/{new}").collect()}
+    assert rewritten == {(START + dt.timedelta(hours=h)).replace(tzinfo=None) for h in [*range(10, 35), 100]}
+    current = latest_per_key(first.unionByName(correction).unionByName(late), KEY, "ingest_seq")
+    assert table.read().orderBy("timestamp").collect() == feature_build(current).orderBy("timestamp").collect()
