@@ -1,8 +1,8 @@
 """Finding and removing benchmark passages in a training corpus.
 
 Benchmark texts are cut into windows of consecutive words, whose hashes are sent to every executor. The
-documents' windows are looked up there; the few that match are verified word for word, and their words
-are marked in the document.
+documents' windows are looked up there. Only the few that match are shuffled, verified word for word, and marked in
+their documents.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.corpus import broadcast_if_small, read_table, settled
+from hourcast.llm.corpus import read_table, settled
 
 #: What separates words: every ASCII character that is neither a letter nor a digit.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -23,57 +23,53 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), NOT_WORD), lambda w: w != "")
 
 
-def _windows(size: int) -> Column:
-    """From a column ``words``: place (from 1) and hash of each run of ``size`` words."""
-    return F.expr(f"transform(sequence(1, size(words) - {size - 1}), i -> struct(i as at, xxhash64(slice(words, i, {size})) as hash))")
+def _windows(size: int | str) -> Column:
+    """From a column ``words``: place (from 1) and text of each run of ``size`` words."""
+    return F.expr(f"transform(sequence(1, size(words) - {size} + 1), i -> struct(i as at, array_join(slice(words, i, {size}), ' ') as window))")
 
 
 def benchmark_windows(items: DataFrame, item_col: str, text_col: str, size: int) -> DataFrame:
-    """One row for each distinct window: ``n`` (its words), ``hash``, ``window`` (the words) and ``items`` (ids as strings)."""
+    """One row for each window of each item: ``item`` (its id as a string), ``n`` (the window's words) and ``window`` (its text)."""
     split = items.select(F.col(item_col).cast("string").alias("item"), words(F.col(text_col)).alias("words")).filter("size(words) > 0")
     return (split.withColumn("n", F.least(F.size("words"), F.lit(size)))
-            .withColumn("at", F.explode(F.expr("sequence(1, size(words) - n + 1)")))
-            .select("item", "n", F.expr("slice(words, at, n)").alias("window"))
-            .groupBy("n", "window").agg(F.collect_set("item").alias("items"))
-            .withColumn("hash", F.xxhash64("window")))
+            .select("item", "n", F.explode(_windows("n")).alias("place")).select("item", "n", "place.window").distinct())
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                       item_text_col: str = "text", size: int = 10) -> DataFrame:
+                       item_text_col: str = "text", size: int = 10, max_hashes: int = 1_000_000) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``hit_words`` and ``contaminated`` to every row.
 
     A word is hit when it lies inside an occurrence of a benchmark window: ``size`` consecutive words of
     an item, or all words of a shorter item. ``hit_words`` lists the places of hit words from 1, and
     ``item_ids`` the items whose windows occur, as sorted strings without null ids. Texts that are null or have no words are
-    clean, as is every text when there are no items. Rows that repeat a text share its result.
+    clean, as is every text when there are no items. Rows that repeat a text share its result. Texts of any length are read
+    whole. An empty table gives no rows; columns named like the new ones are replaced.
+
+    Executors get the hashes of at most ``max_hashes`` windows at a time; for each further lot, the documents are scanned once more.
     """
     outputs = ("n_words", "n_hit", "item_ids", "hit_words", "contaminated")
     known = settled(benchmark_windows(items, item_col, item_text_col, size))
-    lengths = sorted(row.n for row in known.select("n").distinct().collect())  # at most `size` numbers
+    lengths = {row["n"]: row["count"] for row in known.groupBy("n").count().collect()}  # at most `size` rows
     rows = docs.drop(*(c for c in outputs if c != text_col)).withColumn("__digest", F.sha2(text_col, 256))
     columns = rows.drop("__digest").columns
 
     split = rows.select("__digest", words(F.col(text_col)).alias("words"))
-    hits = None
-    for n in lengths:
+    hits = rows.sparkSession.createDataFrame([], "__digest string, at int, n int, window string")
+    for n, count in sorted(lengths.items()):
         places = split.filter(F.size("words") >= n).select("__digest", F.explode(_windows(n)).alias("place"))
-        windows = broadcast_if_small(known.filter(F.col("n") == n))
-        found = (places.select("__digest", "place.at", "place.hash").join(windows, "hash")
-                 .groupBy("__digest", "at", "n", "hash").agg(F.first("window").alias("window"), F.first("items").alias("items")))
-        hits = found if hits is None else hits.unionByName(found)
-    if hits is None:
-        found_in = rows.withColumn("__hits", F.expr("cast(null as array<struct<at int, n int, window array<string>, items array<string>>>)"))
-    else:
-        by_text = hits.groupBy("__digest").agg(F.collect_list(F.struct("at", "n", "window", "items")).alias("__hits"))
-        found_in = rows.join(by_text, "__digest", "left")
-
-    same = F.expr("filter(__hits, h -> slice(__words, h.at, h.n) = h.window)")
-    return (found_in
-            .withColumn("__words", F.when(F.col("__hits").isNotNull(), words(F.col(text_col))))
-            .withColumn("__hits", F.coalesce(same, F.expr("array()")))
-            .withColumn("n_words", F.size(F.filter(F.split(F.coalesce(text_col, F.lit("")), NOT_WORD), lambda w: w != "")).cast("long"))
-            .withColumn("hit_words", F.expr("array_sort(array_distinct(flatten(transform(__hits, h -> sequence(h.at, h.at + h.n - 1)))))"))
-            .withColumn("item_ids", F.expr("array_sort(array_distinct(flatten(transform(__hits, h -> h.items))))"))
+        hashes, lots = known.filter(F.col("n") == n).select(F.xxhash64("window").alias("hash")), -(-count // max_hashes)
+        for lot in range(lots):
+            some = F.broadcast(hashes.filter(F.pmod("hash", F.lit(lots)) == lot).distinct())  # about `max_hashes` numbers
+            hits = hits.unionByName(places.join(some, F.xxhash64("place.window") == F.col("hash"), "left_semi")
+                                    .select("__digest", "place.at", F.lit(n).alias("n"), "place.window"))
+    by_text = (hits.dropDuplicates(["__digest", "at", "n"]).join(known, ["n", "window"])
+               .groupBy("__digest").agg(F.collect_set(F.struct("at", "n")).alias("__hits"), F.array_sort(F.collect_set("item")).alias("__items")))
+
+    n_words = F.size(F.filter(F.split(F.coalesce(text_col, F.lit("")), NOT_WORD), lambda w: w != "")).cast("long")
+    return (rows.withColumn("n_words", n_words).join(by_text, "__digest", "left")
+            .withColumn("hit_words", F.coalesce(F.expr("array_sort(array_distinct(flatten(transform(__hits, h -> sequence(h.at, h.at + h.n - 1)))))"),
+                                                F.expr("cast(array() as array<int>)")))
+            .withColumn("item_ids", F.coalesce("__items", F.expr("cast(array() as array<string>)")))
             .withColumn("n_hit", F.size("hit_words").cast("long"))
             .withColumn("contaminated", F.col("n_hit") > 0)
             .select(*columns, *outputs))

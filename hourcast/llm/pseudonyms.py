@@ -31,7 +31,7 @@ PHONES = (
 )
 #: Patterns of each kind, in the order in which they are tried at a place.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "ip": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
@@ -146,7 +146,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
     The same ``key`` gives the same pseudonyms in every run and document. Numbers keep their separators, their country
     code or leading zero and the digit after it, and whether their Luhn check holds; e-mail addresses, which have no fixed format, become a keyed ``user`` number.
-    A null text stays null, with 0 values; a text without personal data stays as it is.
+    A null text stays null, with 0 values; a text without personal data stays as it is. Texts of any length are read whole. An
+    empty table gives no rows; a column named ``n_replaced`` is replaced.
     """
     found = F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0))
     between = F.split(text_col, ANY, -1)

@@ -90,24 +90,28 @@ def _utf8(text: str) -> bytes:
     return text.encode("utf-8", "surrogatepass")
 
 
-def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                  sample_docs: int = 2000, dictionary_bytes: int = 262_144) -> QualityModel:
-    """Fit the model on at most ``sample_docs`` documents of each class, picked by a hash of the id.
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+                  sample_docs: int = 2000, max_chars: int = 20_000, dictionary_bytes: int = 262_144) -> QualityModel:
+    """Fit the model on at most ``sample_docs`` documents of each class, picked from ``labels`` by a hash of the id.
 
-    Documents of up to 20,000 characters come first, to bound what is collected. Of a class with many rows, only those
-    with the lowest hashes, about twice the sample, are sorted. Rows without a label or text teach nothing.
-    A dictionary holds at most ``dictionary_bytes``, shared equally by the texts that feed it.
+    Only then are texts read, and of each no more than ``max_chars`` characters in a row, from a place picked by a hash: that bounds what
+    is collected. Of a class with many rows, only those with the lowest hashes, about twice the sample, are sorted. Rows without
+    a label or text teach nothing. A dictionary holds at most ``dictionary_bytes``, shared equally by the texts that feed it.
     """
     good = F.col(label_col) == 1
-    rows = {row["label"]: row["count"] for row in labelled.groupBy(good.alias("label")).count().collect()}
+    rows = {row["label"]: row["count"] for row in labels.groupBy(good.alias("label")).count().collect()}
     draw = F.shiftrightunsigned(F.xxhash64(id_col), 11) / F.lit(float(1 << 53))
     in_class = F.when(good, rows.get(True, 0)).otherwise(rows.get(False, 0))
-    picked = Window.partitionBy("label").orderBy(F.length("text") > 20_000, "draw", "text")
-    sample = (labelled.select(F.col(text_col).alias("text"), good.alias("label"), draw.alias("draw"), in_class.alias("in_class"))
-              .filter("label is not null and text is not null").filter(F.col("draw") * F.col("in_class") <= 2 * sample_docs)
-              .withColumn("nth", F.row_number().over(picked)).filter(F.col("nth") <= sample_docs))
+    lowest = Window.partitionBy("label").orderBy("draw", "id")
+    picked = (labels.select(F.col(id_col).alias("id"), good.alias("label"), draw.alias("draw"), in_class.alias("in_class"))
+              .filter("label is not null and id is not null").filter(F.col("draw") * F.col("in_class") <= 2 * sample_docs)
+              .withColumn("nth", F.row_number().over(lowest)).filter(F.col("nth") <= sample_docs).select("id", "label", "nth"))
+    start = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col) - max_chars + 1, F.lit(1))) + 1
+    sample = (docs.filter(F.col(text_col).isNotNull())
+              .join(F.broadcast(picked), F.col(id_col) == F.col("id"))  # at most `sample_docs` rows of each class
+              .select("label", "nth", F.substr(text_col, start.cast("int"), F.lit(max_chars)).alias("text")))
     texts: dict[bool, list[str]] = {True: [], False: []}
-    for row in sample.orderBy("label", "nth").toLocalIterator():
+    for row in sorted(sample.collect(), key=lambda r: (r["label"], r["nth"], r["text"])):
         texts[row["label"]].append(row["text"])
     return QualityModel(texts[True], texts[False], dictionary_bytes)
 
@@ -116,6 +120,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     """Add ``score``, the probability that a document is good.
 
     Null and empty texts, and all texts when the model has seen only one class, get the share of good documents in the sample.
+    Texts of any length are compressed whole. An empty table gives no rows; a column named ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by the dictionaries
 
@@ -131,6 +136,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = learn_quality(docs.filter(~held_out("doc_id")).join(labels, "doc_id"))
+    model = learn_quality(docs, labels.filter(~held_out("doc_id")))
     return score_quality(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "score",
                                              (F.col("score") >= 0.3).cast("int").alias("predicted"))

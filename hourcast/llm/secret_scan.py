@@ -28,7 +28,7 @@ CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Strings without a digit need more than long words and most identifiers have.
 CLASSES = {r"^[0-9_=-]+$": None, r"^[A-Za-z_=-]+$": 3.9, r"^[0-9A-Fa-f]+$": 3.0, r"^[A-Za-z0-9+/_=-]+$": 3.7}
 #: Random-looking strings that aren't secret: UUIDs, and paths of words.
-ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^/?([a-z]+[/_-])+[a-z]*[0-9]*$")
+ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^/?(?:[a-z]+[/_-])++[a-z]*[0-9]*$")
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -85,7 +85,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: Sequence[str]
 
     Kinds are those of ``KNOWN`` and ``entropy`` for random strings found by the sliding window. Strings that match
     a pattern in ``allowed`` are no entropy secrets, but known forms count all the same. Spans of different kinds can
-    overlap. A null text has no secrets.
+    overlap. A null text has no secrets. Texts of any length are searched whole. An empty table gives no rows; a column named
+    ``secrets`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     def known(pattern: str, group: int, least: int) -> Column:
