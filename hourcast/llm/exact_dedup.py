@@ -47,12 +47,12 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("text_sha256", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
     columns = hashed.columns
 
-    candidates = heavy_hitters(hashed.select(F.col("text_sha256").alias("digest")), counters)
-    winners = settled(hashed.join(F.broadcast(candidates), F.col("text_sha256") == F.col("digest"))
-                      .groupBy("digest").agg(F.max(id_col).alias("__keep"), F.count("*").alias("__size"))
+    candidates = heavy_hitters(hashed.select(F.col("text_sha256").alias("digest")), counters).withColumnRenamed("digest", "__digest")
+    winners = settled(hashed.join(F.broadcast(candidates), F.col("text_sha256") == F.col("__digest"))
+                      .groupBy("__digest").agg(F.max(id_col).alias("__keep"), F.count("*").alias("__size"))
                       .filter("__size > 1"))
-    looked_up = hashed.join(F.broadcast(winners), F.col("text_sha256") == F.col("digest"), "left")  # at most `counters` rows
-    lost = F.col("digest").isNotNull() & ~F.col(id_col).eqNullSafe(F.col("__keep"))
+    looked_up = hashed.join(F.broadcast(winners), F.col("text_sha256") == F.col("__digest"), "left")  # at most `counters` rows
+    lost = F.col("__digest").isNotNull() & ~F.col(id_col).eqNullSafe(F.col("__keep"))
 
     same_text = Window.partitionBy("text_sha256")
     dropped = looked_up.filter(lost).select(*columns, F.col("__keep").alias("keep_id"), F.col("__size").alias("group_size"),

@@ -1,7 +1,8 @@
 """Mixing sources to target weights by repeating documents.
 
 Words are summed per source, targets and repetition rates follow from those few rows, and every
-document is then emitted ``floor(rate)`` times plus one more time with the fraction as probability.
+document is then emitted ``floor(rate)`` times plus one more time with the fraction as probability. The draw is a hash of the
+document; of all draws, the bound that lets a document in is set where the words let in come closest to the target.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from hourcast.llm.corpus import broadcast_if_small, read_table, settled
 
 #: Runs of anything but blanks, tabs and line ends.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Steps of the draw at which its bound can lie.
+STEPS = 4096
 
 
 def source_targets(sized: DataFrame, source_col: str, weights: Sequence[float], max_repeats: int) -> DataFrame:
-    """One row for each source of ``sized`` (which has a ``size`` column): its size, weight and target.
+    """One row for each source of ``sized`` (which has a ``size`` column): its size and target.
 
     Sources in code-point order, null last, get ``weights`` in turn. The targets share the size of all
     sources by weight, but none exceeds ``max_repeats`` times its source's size: sources are ranked by
@@ -33,15 +36,31 @@ def source_targets(sized: DataFrame, source_col: str, weights: Sequence[float],
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), F.col("__nth") % len(weights) + 1)
     return (sized.groupBy(F.col(source_col).alias("__source")).agg(F.sum("size").alias("source_size"))
             .withColumn("__nth", F.row_number().over(by_name) - 1)
-            .withColumn("weight", weight)
+            .withColumn("__weight", weight)
             .withColumn("__limit", (F.col("source_size") * max_repeats).cast("double"))
-            .withColumn("__fills_at", F.col("__limit") / F.col("weight"))
+            .withColumn("__fills_at", F.col("__limit") / F.col("__weight"))
             .withColumn("__level", (F.sum("source_size").over(everything) - F.coalesce(F.sum("__limit").over(full), F.lit(0.0)))
-                        / F.sum("weight").over(rest))
+                        / F.sum("__weight").over(rest))
             # The first source in this order that doesn't fill up sets the level; later ones can only give lower ones.
             .withColumn("__level", F.max(F.when(F.col("__fills_at") >= F.col("__level"), F.col("__level"))).over(everything))
-            .select("__source", "source_size", "weight",
-                    F.least("__limit", F.col("__level") * F.col("weight")).alias("target")))
+            .select("__source", "source_size",
+                    F.least("__limit", F.col("__level") * F.col("__weight")).alias("target")))
+
+
+def draw_bounds(steps: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to ``targets`` how often every document of a source is emitted, and below which step of the draw once more.
+
+    ``steps`` has the size of each source's documents at each step.
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    so_far = Window.partitionBy("__source").orderBy("__step").rowsBetween(Window.unboundedPreceding, 0)  # at most STEPS rows
+    gap = F.abs(F.col("__sum") - F.col("__missing"))
+    asked = targets.withColumn("__times", F.floor(rate)).withColumn("__missing", F.col("target") - F.col("__times") * F.col("source_size"))
+    sums = steps.withColumn("__sum", F.sum("size").over(so_far)).withColumnRenamed("__source", "__of")
+    columns = ["__source", "source_size", "target", "__times"]
+    return (sums.join(asked, F.col("__of").eqNullSafe(F.col("__source"))).groupBy(*columns, "__missing")
+            .agg(F.min_by(F.col("__step") + 1, F.struct(gap, "__step")).alias("__bound"), F.min(gap).alias("__gap"))
+            .select(*columns, F.when(F.col("__missing") > F.col("__gap"), F.col("__bound")).otherwise(0).alias("__bound")))
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float], max_repeats: int = 3, id_col: str = "doc_id",
@@ -49,16 +68,18 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], max_repeats: int = 3, id
     """Add ``size`` (words), ``source_size``, ``target`` and ``copies`` to every row.
 
     ``copies`` is how often the mix emits the document, 0 to ``max_repeats``. The draw depends on
-    ``seed``, id and text only, so reruns agree and rows that repeat both share it. A null source is a source of
-    its own; texts that are null or have no words have size 0, and a source of only such texts target 0.
+    ``seed``, id and text only, so reruns agree and rows that repeat both share it. A source misses its target by about half a document, or
+    by what one of 4,096 steps of the draw holds. A null source is a source of
+    its own; texts that are null or have no words have size 0, and a source of only such texts target 0. Texts of any length are
+    counted whole. An empty table gives no rows; columns named like the new ones are replaced.
     """
     kept = docs.drop(*(c for c in ("size", "source_size", "target", "copies") if c not in (id_col, text_col, source_col)))
-    sized = kept.withColumn("size", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long"))
-    targets = broadcast_if_small(settled(source_targets(sized, source_col, weights, max_repeats)))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 11) / F.lit(float(1 << 53))
-    return (sized.join(targets, F.col(source_col).eqNullSafe(F.col("__source")))
-            .withColumn("copies", (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int"))
+    step = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 52)
+    sized = (kept.withColumn("size", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")).withColumn("__step", step))
+    steps = settled(sized.groupBy(F.col(source_col).alias("__source"), "__step").agg(F.sum("size").alias("size")))
+    bounds = broadcast_if_small(settled(draw_bounds(steps, source_targets(steps, "__source", weights, max_repeats))))
+    return (sized.join(bounds, F.col(source_col).eqNullSafe(F.col("__source")))
+            .withColumn("copies", (F.col("__times") + F.when(F.col("__step") < F.col("__bound"), 1).otherwise(0)).cast("int"))
             .select(*kept.columns, "size", "source_size", "target", "copies"))
 
 

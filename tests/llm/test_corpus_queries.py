@@ -131,9 +131,27 @@ def test_sharding_copies_and_mix(spark, tables, folders):
     sizes = collections.Counter(t or "" for t in text.values())
     got = {r.doc_id: tuple(r)[1:] for r in exact_dedup.exact_duplicates(spark, folders[0]).collect()}
     assert got == {i: (last[t or ""], sizes[t or ""], last[t or ""] == i, sha256((t or "").encode()).hexdigest()) for i, t in text.items()}
+    clashing = spark.createDataFrame([(1, "a", "x"), (2, "a", "y")], "doc_id long, text string, digest string")
+    assert {(r.digest, r.kept) for r in exact_dedup.mark_duplicates(clashing).collect()} == {("x", False), ("y", True)}
     mixed = mixing.source_mix(spark, folders[0]).collect()
     assert {r.doc_id: r["size"] for r in mixed} == {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in text.items()}
     assert all(r.taken <= 3 * r["size"] for r in mixed)
+    source, taken, target = {r[0]: r[3] for r in tables["documents"]}, collections.Counter(), {}
+    for r in mixed:
+        taken[source[r.doc_id]] += r.taken
+        target[source[r.doc_id]] = r.target
+    largest = {s: max(r["size"] for r in mixed if source[r.doc_id] == s) for s in target}
+    assert all(abs(taken[s] - target[s]) <= max(0.03 * target[s], largest[s]) for s in target)
+
+
+def test_mix_meets_targets_of_small_sources(spark):
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randint(1, 60), f"s{i % 12}", 1, 2) for i in range(12 * 60)]
+    got = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string, weight int, `__x` int"), (1, 2, 3)).collect()
+    taken = collections.Counter()
+    for r in got:
+        taken[r.source] += r["size"] * r.copies
+    assert all(abs(taken[r.source] - r.target) <= 60 for r in got) and got[0].weight == 1
 
 
 def test_one_long_text_harms_no_job(spark):
