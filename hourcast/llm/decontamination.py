@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.corpus import read_table, settled
+from hourcast.llm.corpus import broadcast_if_small, read_table, settled
 
 #: What separates words: every ASCII character that is neither a letter nor a digit.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -23,16 +23,23 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), NOT_WORD), lambda w: w != "")
 
 
-def _windows(size: int | str) -> Column:
-    """From a column ``words``: place (from 1) and text of each run of ``size`` words."""
-    return F.expr(f"transform(sequence(1, size(words) - {size} + 1), i -> struct(i as at, array_join(slice(words, i, {size}), ' ') as window))")
+def _windows(size: int | str, *more: str) -> Column:
+    """From a column ``words``: place (from 1) and hash of each run of ``size`` words, and ``more`` made of the run ``slice(words, i, size)``."""
+    run = f"slice(words, i, {size})"
+    parts = ", ".join(["i as at", f"xxhash64({run}) as hash", *(m.format(run=run) for m in more)])
+    return F.expr(f"transform(sequence(1, size(words) - {size} + 1), i -> struct({parts}))")
+
+
+#: The text of a window, for :func:`_windows`.
+WINDOW = "array_join({run}, ' ') as window"
 
 
 def benchmark_windows(items: DataFrame, item_col: str, text_col: str, size: int) -> DataFrame:
-    """One row for each window of each item: ``item`` (its id as a string), ``n`` (the window's words) and ``window`` (its text)."""
+    """One row for each window of each item: ``item`` (its id as a string), ``n`` (the window's words), ``hash`` and ``window`` (its text)."""
     split = items.select(F.col(item_col).cast("string").alias("item"), words(F.col(text_col)).alias("words")).filter("size(words) > 0")
     return (split.withColumn("n", F.least(F.size("words"), F.lit(size)))
-            .select("item", "n", F.explode(_windows("n")).alias("place")).select("item", "n", "place.window").distinct())
+            .select("item", "n", F.explode(_windows("n", WINDOW)).alias("place"))
+            .select("item", "n", "place.hash", "place.window").distinct())
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -53,16 +60,27 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
     rows = docs.drop(*(c for c in outputs if c != text_col)).withColumn("__digest", F.sha2(text_col, 256))
     columns = rows.drop("__digest").columns
 
-    split = rows.select("__digest", words(F.col(text_col)).alias("words"))
-    hits = rows.sparkSession.createDataFrame([], "__digest string, at int, n int, window string")
-    for n, count in sorted(lengths.items()):
-        places = split.filter(F.size("words") >= n).select("__digest", F.explode(_windows(n)).alias("place"))
-        hashes, lots = known.filter(F.col("n") == n).select(F.xxhash64("window").alias("hash")), -(-count // max_hashes)
-        for lot in range(lots):
-            some = F.broadcast(hashes.filter(F.pmod("hash", F.lit(lots)) == lot).distinct())  # about `max_hashes` numbers
-            hits = hits.unionByName(places.join(some, F.xxhash64("place.window") == F.col("hash"), "left_semi")
-                                    .select("__digest", "place.at", F.lit(n).alias("n"), "place.window"))
-    by_text = (hits.dropDuplicates(["__digest", "at", "n"]).join(known, ["n", "window"])
+    def look_up(texts: DataFrame, *more: str) -> DataFrame:
+        """The windows of some texts whose hash the benchmark has."""
+        found, split = None, texts.select("__digest", words(F.col("text")).alias("words"))
+        for n, count in sorted(lengths.items()):
+            # No filter on the number of words: it would be moved down and split every text twice.
+            places = split.select("__digest", F.lit(n).alias("n"), F.inline(F.when(F.size("words") >= n, _windows(n, *more))))
+            hashes, lots = known.filter(F.col("n") == n).select("hash"), -(-count // max_hashes)
+            for lot in range(lots):
+                some = F.broadcast(hashes.filter(F.pmod("hash", F.lit(lots)) == lot).distinct())  # about `max_hashes` numbers
+                hits = places.join(some, "hash", "left_semi")
+                found = hits if found is None else found.unionByName(hits)
+        return found
+
+    texts = rows.select("__digest", F.col(text_col).alias("text"))
+    if lengths:
+        # Few texts have a hit, and only theirs are cut into windows of text.
+        suspects = broadcast_if_small(settled(look_up(texts).select("__digest").distinct()))
+        hits = look_up(texts.join(suspects, "__digest", "left_semi"), WINDOW).dropDuplicates(["__digest", "at", "n"])
+    else:
+        hits = rows.sparkSession.createDataFrame([], "__digest string, at int, n int, window string")
+    by_text = (hits.join(known.select("n", "window", "item"), ["n", "window"])
                .groupBy("__digest").agg(F.collect_set(F.struct("at", "n")).alias("__hits"), F.array_sort(F.collect_set("item")).alias("__items")))
 
     n_words = F.size(F.filter(F.split(F.coalesce(text_col, F.lit("")), NOT_WORD), lambda w: w != "")).cast("long")
