@@ -226,3 +226,18 @@ def test_exact_quantiles_match_brute_force_under_a_hot_value(spark):
     for col, idx in (("a", 0), ("c", 2), ("d", 3)):
         vals = np.array([r[idx] for r in rows if r[idx] is not None and not np.isnan(r[idx])])
         assert got[col] == pytest.approx(list(np.quantile(vals, qs)), rel=1e-12, abs=1e-12), col
+
+
+def test_payload_bodies_are_one_object_and_odd_elements_stay_alone(spark):
+    # Response bodies are made up for this test; most of them are deliberately malformed.
+    good = '{"dt": 3600, "main": {"aqi": 2}, "components": {"co": "1.5", "o3": 7}}'
+    bodies = [f'{{"list": [{good}]}} {{"x": 1}}', f'{{"list": [{good}]}}, {{"x": 1}}', f'{{"list": [{good}]}}] [{{"x": 1}}',
+              f'{{"list": [{good}]}}, "x": {{"x": 1}}', f' {{"list": [5, {good}, null, "text", [1]]}} ',
+              f'{{"list": [{{"dt": 7200, "main": 3, "components": []}}, {good}]}}', '{"list": 5}', '{}', 'null', '', '[]', '{"list": [']
+    df = spark.createDataFrame([(i, "a", 200, b) for i, b in enumerate(bodies)],
+                               "payload_seq BIGINT, location_id STRING, http_status INT, payload STRING")
+    found = {(r.payload_seq, r.position): (r.aqi, r.co, r.o3) for r in payloads.payload_readings(df).collect()}
+    assert found == {(4, 1): (2, 1.5, 7.0), (5, 0): (None, None, None), (5, 1): (2, 1.5, 7.0)}
+    rejects = {(r.payload_seq, r.position, r.reason) for r in payloads.payload_rejects(df).collect()}
+    assert rejects == ({(i, None, "invalid_json") for i in (0, 1, 2, 3, 8, 9, 10, 11)}
+                       | {(4, i, "missing_dt") for i in (0, 2, 3, 4)})
