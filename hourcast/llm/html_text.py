@@ -27,7 +27,8 @@ BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 #: Elements whose content is no markup, and elements that are never shown.
 RAW = {"script", "style", "textarea", "title", "xmp"}
-UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "object", "iframe", "svg"}
+UNSEEN = {"head", "script", "style", "template", "noscript", "title", "datalist", "object", "iframe",
+          "defs", "desc", "metadata", "symbol"}  # the last four are parts of drawings
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that can stand in a head; any other ends it.
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
@@ -43,28 +44,46 @@ ENDS = {
 }
 #: A paragraph ends where any block begins, but not from inside these.
 KEEPS_PARAGRAPH = {"td", "th", "caption", "button", "object"}
+#: The longest line of a cell that others of its column are padded to, and the most columns that a cell can span.
+WIDEST_COLUMN, MOST_COLUMNS = 60, 1000
 
 
-def is_hidden(attributes: str) -> bool:
-    """Whether an element with these attributes is hidden by ``hidden`` or its own style. Of attributes of one name, the first counts."""
-    if not HIDING.search(attributes):
-        return False
+def attribute_values(attributes: str) -> dict[str, str]:
+    """The attributes of a tag by name; of those of one name, the first counts."""
     values: dict[str, str] = {}
     for name, *value in ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), "".join(value))
+    return values
+
+
+def visibility(attributes: str) -> str:
+    """``none`` for an element that hides all it holds, through ``hidden`` or its own style; else its own ``visibility``, if any.
+
+    What is in an element with ``visibility: hidden`` can still make itself visible.
+    """
+    if not HIDING.search(attributes):
+        return ""
+    values = attribute_values(attributes)
     style: dict[str, tuple[bool, str]] = {}
     for name, value in DECLARATION.findall(unescape(values.get("style", "")).lower()):
         value, _, important = value.partition("!")
         if important or not style.get(name, (False,))[0]:
             style[name] = bool(important), value.strip()
-    return "hidden" in values or style.get("display", ("", ""))[1] == "none" or style.get("visibility", ("", ""))[1] == "hidden"
+    gone = "hidden" in values or style.get("display", ("", ""))[1] == "none"
+    return "none" if gone else style.get("visibility", ("", ""))[1]
+
+
+def columns_spanned(attributes: str) -> int:
+    """How many columns a table cell takes."""
+    span = attribute_values(attributes).get("colspan", "").strip()
+    return min(max(int(span[:9]), 1), MOST_COLUMNS) if span.isdecimal() else 1
 
 
 class Element:
-    __slots__ = ("tag", "seen", "children")
+    __slots__ = ("tag", "visibility", "span", "children")
 
-    def __init__(self, tag: str, seen: bool = True):
-        self.tag, self.seen, self.children = tag, seen, []
+    def __init__(self, tag: str, visibility: str = "", span: int = 1):
+        self.tag, self.visibility, self.span, self.children = tag, visibility, span, []
 
 
 def build_tree(page: str) -> Element:
@@ -93,9 +112,11 @@ def build_tree(page: str) -> Element:
     def write(text: str) -> None:
         if text.strip(" \t\n\r\f"):
             end_head()
+        if open_[-1].tag == "pre" and not open_[-1].children:
+            text = re.sub(r"^\r?\n", "", text)  # a line end right after the tag is not shown
         open_[-1].children.append(text)
 
-    def start(tag: str, seen: bool) -> None:
+    def start(tag: str, visibility: str = "", span: int = 1) -> None:
         if tag not in IN_HEAD:
             end_head()
         if tag in ENDS:
@@ -103,8 +124,8 @@ def build_tree(page: str) -> Element:
         if tag in BLOCKS:
             end({"p"}, KEEPS_PARAGRAPH)
         if tag in ("td", "th") and open_[-1].tag != "tr":
-            start("tr", True)
-        element = Element(tag, seen)
+            start("tr")
+        element = Element(tag, visibility, span)
         open_[-1].children.append(element)
         if tag not in VOID:
             open_.append(element)
@@ -121,8 +142,10 @@ def build_tree(page: str) -> Element:
         if closing:
             end({tag}, {"table"} if tag != "table" else set())
             continue
-        start(tag, tag not in UNSEEN and not is_hidden(attributes))
-        if tag in RAW:
+        start(tag, "none" if tag in UNSEEN else visibility(attributes), columns_spanned(attributes) if tag in ("td", "th") else 1)
+        if held["svg"] and attributes.endswith("/") and tag not in VOID:  # only parts of drawings can close themselves
+            held[open_.pop().tag] -= 1
+        elif tag in RAW:
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             open_[-1].children.append(page[at:close.start() if close else len(page)])
             at = close.end() if close else len(page)
@@ -143,8 +166,14 @@ class Flow:
         self.gap, self.blank = max(self.gap, lines), False
 
     def write(self, text: str, preformatted: bool = False) -> None:
-        text = unescape(text)
-        plain = text.strip("\n") if preformatted else BLANKS.sub(" ", text).strip(" ")
+        text, after = unescape(text), 0
+        if preformatted:  # line ends around a piece of text wait as well, so that all between two pieces count
+            text = text.replace("\r\n", "\n")
+            plain = text.strip("\n")
+            self.gap += len(text) - len(text.lstrip("\n"))
+            after = len(text) - len(text.rstrip("\n")) if plain else 0
+        else:
+            plain = BLANKS.sub(" ", text).strip(" ")
         if plain:
             starts_line = self.gap or not self.parts
             if self.parts:
@@ -153,7 +182,7 @@ class Flow:
                 self.parts.append(" " * (self.indent - len(self.mark)) + self.mark)
                 self.mark = ""
             self.parts.append(plain.replace("\n", "\n" + " " * self.indent))
-            self.gap, self.blank = 0, not preformatted and text[-1] in " \t\n\r\f"
+            self.gap, self.blank = after, not preformatted and text[-1] in " \t\n\r\f"
         elif text:
             self.blank = not self.gap
 
@@ -161,26 +190,50 @@ class Flow:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Rows of cells as lines in which the cells of a column begin at the same place."""
-    widths = [max(len(row[c]) for row in rows if len(row) > c) for c in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row))
+def aligned(rows: list[list[tuple[str, int]]]) -> str:
+    """Rows of cells, each a text and the columns it spans, as lines in which the cells of a column begin at the same place.
+
+    The lines of a cell stay lines, beside those of its neighbours. Lines above the widest column stick out.
+    """
+    widths: dict[int, int] = defaultdict(int)
+    placed: list[list[tuple[list[str], int, int]]] = []
+    for row in rows:
+        column, cells = 0, []
+        for text, span in row:
+            lines = text.split("\n")
+            cells.append((lines, column, span))
+            if span == 1:
+                widths[column] = max(widths[column], min(WIDEST_COLUMN, max(map(len, lines))))
+            column += span
+        placed.append(cells)
+    out = []
+    for cells in placed:
+        if not any(any(lines) for lines, _, _ in cells):
+            continue
+        room = [widths.get(at, 0) if span == 1 else sum(widths[c] + 2 for c in range(at, at + span) if c in widths) - 2 for _, at, span in cells]
+        for nth in range(max(len(lines) for lines, _, _ in cells)):
+            left = max(i for i, (lines, _, _) in enumerate(cells) if nth < len(lines)) + 1  # cells after it have no such line
+            out.append("  ".join((lines[nth] if nth < len(lines) else "").ljust(width)
+                                 for (lines, _, _), width in zip(cells[:left], room)).rstrip())
+    return "\n".join(out)
 
 
 def page_text(page: str | None) -> str:
     """The visible text of a page; empty for a null or empty one."""
     flows, tables, lists = [Flow()], [], []
-    steps: list[tuple[bool, Element | str, bool]] = [(True, build_tree(page or ""), False)]
+    steps: list[tuple[bool, Element | str, bool, bool]] = [(True, build_tree(page or ""), False, True)]
     while steps:
-        entering, node, preformatted = steps.pop()
+        entering, node, preformatted, shown = steps.pop()
         flow = flows[-1]
         if isinstance(node, str):
-            flow.write(node, preformatted)
+            if shown:
+                flow.write(node, preformatted)
             continue
         tag, in_table = node.tag, bool(tables)
         if entering:
-            if not node.seen:
+            if node.visibility == "none":
                 continue
+            shown = node.visibility not in ("hidden", "collapse") if node.visibility in ("hidden", "collapse", "visible") else shown
             flow.apart(BLOCKS.get(tag, 0) if tag not in ("ul", "ol") or not lists else 1) if tag in BLOCKS else None
             if tag == "br":
                 flow.gap, flow.blank = flow.gap + 1, False
@@ -197,13 +250,13 @@ def page_text(page: str | None) -> str:
             elif tag in ("td", "th") and in_table:
                 flows.append(Flow())
             preformatted = preformatted or tag == "pre"
-            steps.append((False, node, preformatted))
-            steps.extend((True, child, preformatted) for child in reversed(node.children))
+            steps.append((False, node, preformatted, shown))
+            steps.extend((True, child, preformatted, shown) for child in reversed(node.children))
         else:
             if tag in ("ul", "ol"):
                 flow.indent -= 3 if lists.pop() is not None else 2
             elif tag in ("td", "th") and in_table:
-                tables[-1][-1].append(BLANKS.sub(" ", flows.pop().text()))
+                tables[-1][-1].append((flows.pop().text(), node.span))
                 continue
             elif tag == "table":
                 table = aligned(tables.pop())
@@ -219,7 +272,10 @@ def page_text(page: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Add ``text``, the visible text of each page; it is empty for null or empty pages and pages that show nothing."""
+    """Add ``text``, the visible text of each page; it is empty for null or empty pages and pages that show nothing.
+
+    Pages of any length are rendered whole; a table without rows has no text.
+    """
     @F.pandas_udf("string")
     def rendered(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
